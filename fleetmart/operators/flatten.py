@@ -52,17 +52,24 @@ def rename_raw_columns(df: DataFrame, mapping: dict[str, str] | None = None) ->
     return df.withColumnsRenamed(present)
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
-    """Exactly the ten raw columns in order; missing ones become typed NULLs."""
+def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exactly the ten raw columns in order; missing ones become typed NULLs.
+
+    Columns named in ``keep`` (such as ``source_key``) follow them unchanged.
+    """
     cols = []
     for field in RAW.fields:
         if field.name in df.columns:
             cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    cols += [F.col(f"`{c}`") for c in keep]
     return df.select(*cols)
 
 
-def envelope_to_raw(events: DataFrame) -> DataFrame:
-    """Nested envelope rows (any extra columns) to the flat raw form."""
-    return conform_raw(rename_raw_columns(flatten_payload(events)))
+def envelope_to_raw(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nested envelope rows (any extra columns) to the flat raw form.
+
+    Columns named in ``keep`` are carried after the ten raw columns.
+    """
+    return conform_raw(rename_raw_columns(flatten_payload(events)), keep)

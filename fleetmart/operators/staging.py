@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..functions.timestamps import parse_timestamp
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
+def stage_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project the raw table to ten domain columns and parse its four times.
 
-    Keeps every row, repeats included, and keeps text byte for byte.
+    Keeps every row, repeats included, and keeps text byte for byte. Columns
+    named in ``keep`` (such as ``source_key``) are carried unchanged.
     """
     return raw.select(
         F.col("event").alias("event_type"),
@@ -24,6 +25,7 @@ def stage_events(raw: DataFrame) -> DataFrame:
         parse_timestamp("location_created_at").alias("entity_location_updated_at"),
         parse_timestamp("start").alias("operating_period_start"),
         parse_timestamp("finish").alias("operating_period_finish"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -30,6 +30,16 @@ DEFAULT_BUCKET_SECONDS = 3600
 ORDER = ("updated_at", "lat", "lng")
 
 
+def _order(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    """(updated_at, lat, lng), then every other column as a tie-breaker.
+
+    Only exact repeats are then left unordered, and those are
+    interchangeable, so separate windows over the same rows agree.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in ORDER and not c.startswith("_")]
+    return [*ORDER, *rest]
+
+
 def _bucket(ts: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
@@ -48,7 +58,7 @@ def with_previous(
     keys = list(keys)
     point = F.struct(*[F.col(c) for c in ORDER])
     df = positions.withColumn("_bucket", _bucket("updated_at", bucket_seconds))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*_order(positions, keys))
     df = df.withColumn("_prev", F.lag(point).over(w))
 
     last = df.groupBy(*keys, "_bucket").agg(F.max(point).alias("_last"))
@@ -116,10 +126,14 @@ def assign_segments(
     df = steps.withColumn("_bucket", _bucket("updated_at", bucket_seconds)).withColumn(
         "_start_at", F.when(is_start, F.col("updated_at"))
     )
+    # A range frame includes the current row's peers (rows equal in the
+    # whole order), so exact repeats of a segment's first row see its start
+    # whichever of them the ordering puts first.
+    order = _order(steps.drop("prev_at", "prev_lat", "prev_lng"), keys)
     w = (
         Window.partitionBy(*keys, "_bucket")
-        .orderBy(*ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(*order)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     df = df.withColumn("_local", F.max("_start_at").over(w))
     starts = df.groupBy(*keys, "_bucket").agg(F.max("_start_at").alias("_last_start"))
