@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.flatten import conform_raw, envelope_to_raw, flatten_payload, rename_raw_columns
 from ..session import run_folder, use_utc
 from ..sources import files as srcfiles
-from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, validate_lines
+from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, split_files, validate_lines
 from ..sources.tables import append_table, read_parquet, write_parquet
 from .model import read_input
 
@@ -85,27 +85,12 @@ def read_recent_json(spark: SparkSession, root: str, since: dt.datetime) -> Data
     """
     use_utc(spark)
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .where(F.col("_metadata.file_modification_time") >= F.lit(since))
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    return parse_lines_strict(_split_files(files, root))
-
-
-def _split_files(files: DataFrame, root: str) -> DataFrame:
-    base = root.split("://", 1)[-1].rstrip("/")
-    key = F.regexp_extract("path", r"^.*?\Q" + base + r"\E/(.*)$", 1)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    exploded = files.where(F.col("value") != "").select(
-        key.alias("key"), F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    )
-    return exploded.select(
-        "key",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
-    )
+    return parse_lines_strict(split_files(files, root))
 
 
 def infer_and_union_files(spark: SparkSession, paths: list[str]) -> DataFrame:
