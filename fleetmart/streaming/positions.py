@@ -35,8 +35,13 @@ def event_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed event rows under ``folder`` as a stream (schema taken from the files)."""
     use_utc(spark)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFileAge", "36500d")
+    schema = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").parquet(folder).schema
+    reader = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
