@@ -40,6 +40,20 @@ def _order(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [*ORDER, *rest]
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Left join on ``cols`` with NULL equal to NULL (a NULL key is a track too).
+
+    Null-safe keys also keep Spark from inferring not-NULL filters into the
+    right side, so both sides keep the same plan below the shared shuffle.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in cols])
+
+
 def _bucket(ts: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
@@ -57,22 +71,24 @@ def with_previous(
     """
     keys = list(keys)
     point = F.struct(*[F.col(c) for c in ORDER])
-    df = positions.withColumn("_bucket", _bucket("updated_at", bucket_seconds))
+    # The point is a column before the window, so every branch below shares
+    # one identical shuffle (reused at run time) instead of repeating it.
+    df = positions.withColumn("_bucket", _bucket("updated_at", bucket_seconds)).withColumn("_point", point)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*_order(positions, keys))
-    df = df.withColumn("_prev", F.lag(point).over(w))
-
-    last = df.groupBy(*keys, "_bucket").agg(F.max(point).alias("_last"))
+    df = df.withColumn("_prev", F.lag("_point").over(w)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(w).isNull()
+    )
+    # The last row of each bucket, taken from the same window: no second
+    # aggregation over the positions.
+    last = df.where(F.col("_is_last")).select(*keys, "_bucket", F.col("_point").alias("_last"))
     carry = last.select(
         *keys,
         "_bucket",
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"),
     )
-    firsts = (
-        df.where(F.col("_prev").isNull())
-        .drop("_prev")
-        .join(carry, [*keys, "_bucket"], "left")
-        .withColumnRenamed("_carry", "_prev")
-    )
+    df = df.drop("_is_last", "_point")
+    firsts = _join_null_safe(df.where(F.col("_prev").isNull()).drop("_prev"), carry, [*keys, "_bucket"])
+    firsts = firsts.withColumnRenamed("_carry", "_prev")
     rest = df.where(F.col("_prev").isNotNull())
     out = rest.unionByName(firsts)
     return out.select(
@@ -135,8 +151,12 @@ def assign_segments(
         .orderBy(*order)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    df = df.withColumn("_local", F.max("_start_at").over(w))
-    starts = df.groupBy(*keys, "_bucket").agg(F.max("_start_at").alias("_last_start"))
+    df = df.withColumn("_local", F.max("_start_at").over(w)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(Window.partitionBy(*keys, "_bucket").orderBy(*order)).isNull()
+    )
+    # At a bucket's last row the running maximum is the bucket's last start.
+    starts = df.where(F.col("_is_last")).select(*keys, "_bucket", F.col("_local").alias("_last_start"))
+    df = df.drop("_is_last")
     carry = starts.select(
         *keys,
         "_bucket",
@@ -148,7 +168,7 @@ def assign_segments(
         )
         .alias("_carry"),
     )
-    pending = df.where(F.col("_local").isNull()).join(carry, [*keys, "_bucket"], "left")
+    pending = _join_null_safe(df.where(F.col("_local").isNull()), carry, [*keys, "_bucket"])
     pending = pending.withColumn("segment_start", F.col("_carry")).drop("_carry")
     done = df.where(F.col("_local").isNotNull()).withColumn("segment_start", F.col("_local"))
     return done.unionByName(pending).drop("_bucket", "_start_at", "_local")

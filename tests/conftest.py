@@ -58,7 +58,7 @@ def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, np.generic):
         v = v.item()
