@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, distance, tracks
+from ..operators import activity, distance, stops, tracks
 from ..operators.staging import staged_positions
 from ..session import run_folder
 from .model import Warehouse
@@ -85,3 +85,8 @@ def vehicle_registration_spells(spark: SparkSession, data_dir: str) -> DataFrame
     """Service spells per vehicle from registration to deregistration, with their positions."""
     staged = Warehouse.from_events(spark, data_dir).staged
     return activity.registration_spells(staged, staged_positions(staged))
+
+
+def vehicle_stops(spark: SparkSession, data_dir: str, radius_m: float = 50.0, min_seconds: float = 300.0) -> DataFrame:
+    """Where vehicles stood still: runs within ``radius_m`` of their first position lasting ``min_seconds``."""
+    return stops.vehicle_stops(_positions(spark, data_dir), radius_m, min_seconds)

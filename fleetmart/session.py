@@ -83,3 +83,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Path of an input table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on the executors (file copies, stop detection)
+    pickle references to this package's functions. When the package is not
+    installed or on the executors' ``PYTHONPATH``, it is zipped once per
+    session and added with ``addPyFile``, which ships it to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_fleetmart_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    on_path = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    installed = any(os.path.abspath(p) == parent for p in on_path) or "site-packages" in pkg_dir
+    if not installed:
+        target = tempfile.mkdtemp(prefix="fleetmart-pkg-")
+        archive = shutil.make_archive(
+            os.path.join(target, "fleetmart"), "zip", root_dir=parent, base_dir="fleetmart"
+        )
+        sc.addPyFile(archive)
+    sc._fleetmart_shipped = True

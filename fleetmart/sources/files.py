@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from ..session import ship_package
+
 JSON_SUFFIX = ".json"
 
 COPIED = StructType(
@@ -161,6 +163,7 @@ def land_raw_files(manifest: DataFrame, source_root: str, dest_root: str, partit
     ``source_modified_at`` and ``landed_at``. The result has side effects:
     materialize it once (write it as the copy log) and read that back.
     """
+    ship_package(manifest.sparkSession)
     src_root, dst_root = source_root, dest_root
 
     def copy(batches):
@@ -204,6 +207,7 @@ def delete_files(keys: DataFrame, root: str) -> DataFrame:
     is skipped.
     """
     schema = StructType([StructField("key", StringType())])
+    ship_package(keys.sparkSession)
 
     def remove(batches):
         import pyarrow.fs as pafs

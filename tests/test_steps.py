@@ -100,3 +100,44 @@ def test_trips_match_brute_force(spark, bucket_seconds):
     assert got == sorted(expected)
     trips = vehicle_trips(df).collect()
     assert len(trips) == len(expected)
+
+
+def _stops_brute(rows, radius_m, min_seconds):
+    out = []
+    for vid, track in _tracks(rows).items():
+        runs = []
+        for r in track:
+            if runs and _haversine(runs[-1][0][3:], r[3:]) * 1000.0 <= radius_m:
+                runs[-1].append(r)
+            else:
+                runs.append([r])
+        for run in runs:
+            if (run[-1][2] - run[0][2]).total_seconds() >= min_seconds:
+                out.append((vid, run[0][2], run[-1][2], run[0][3], run[0][4], len(run)))
+    return sorted(out)
+
+
+def _parked_positions(seed):
+    """Vehicles that park across chunk edges, drift inside the radius and move on."""
+    rnd = random.Random(seed)
+    rows = []
+    for vid in ("hot", "cold"):
+        t = BASE
+        lat, lng = 52.5, 13.4
+        for _ in range(300):
+            t += dt.timedelta(seconds=rnd.choice([0, 20, 60, 300, 1200]))
+            if rnd.random() < 0.15:
+                lat += rnd.choice([0.0002, 0.0004, 0.002, 0.02])
+            rows.append((vid, "org", t, round(lat + rnd.uniform(-0.0001, 0.0001), 6), round(lng, 6)))
+    return rows
+
+
+@pytest.mark.parametrize("chunk_seconds", [60, 3600])
+def test_stops_match_brute_force(spark, chunk_seconds):
+    from fleetmart.operators.stops import vehicle_stops
+
+    rows = _parked_positions(5)
+    df = spark.createDataFrame(rows, "vehicle_id string, organization_id string, updated_at timestamp, lat double, lng double")
+    got = sorted(tuple(r) for r in vehicle_stops(df, 50.0, 300.0, chunk_seconds).collect())
+    assert got == _stops_brute(rows, 50.0, 300.0)
+    assert len(got) > 3
