@@ -99,13 +99,13 @@ def infer_and_union_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Spark's JSON reader infers each record's fields and merges them by name
     across all files (missing columns NULL, conflicting types widened), in
     one distributed pass; the payload is then flattened and renamed to raw
-    names. Columns beyond the raw ones are kept.
+    names. Columns beyond the raw ones are kept. Lines that are not JSON
+    objects are dropped here; ``validate_lines`` is the path that
+    quarantines them.
     """
     if not paths:
         return spark.createDataFrame([], "event string")
-    df = spark.read.option("mode", "PERMISSIVE").json(paths)
-    if "_corrupt_record" in df.columns:
-        df = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    df = spark.read.option("mode", "DROPMALFORMED").json(paths)
     return rename_raw_columns(flatten_payload(df))
 
 

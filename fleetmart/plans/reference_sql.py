@@ -502,3 +502,54 @@ FROM g GROUP BY vehicle_id, sess"""
 RAW_PARQUET_ROUNDTRIP_SQL = FLATTEN_PAYLOAD_SQL
 
 REFRESH_WAREHOUSE_SQL = FCT_EVENT_SQL
+
+_STRING_OK = "coalesce(json_type(tv, '{p}'), 'NULL') IN ('VARCHAR', 'NULL')"
+_NUMBER_OK = "coalesce(json_type(tv, '{p}'), 'NULL') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL')"
+_OBJECT_OK = "coalesce(json_type(tv, '{p}'), 'NULL') IN ('OBJECT', 'NULL')"
+_TYPE_CHECKS = " AND ".join(
+    [_STRING_OK.format(p=p) for p in ("$.event", "$.on", "$.at", "$.organization_id", "$.data.id",
+                                      "$.data.location.at", "$.data.start", "$.data.finish")]
+    + [_NUMBER_OK.format(p=p) for p in ("$.data.location.lat", "$.data.location.lng")]
+    + [_OBJECT_OK.format(p=p) for p in ("$.data", "$.data.location")]
+)
+
+VALIDATED_LINES_CTE = f"""stripped AS (
+  SELECT key, line_no, line,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t
+  FROM event_lines
+),
+texts AS (
+  SELECT *, CASE WHEN json_valid(t) THEN t END AS tv FROM stripped
+),
+checked AS (
+  SELECT *, CASE
+      WHEN regexp_matches(t, '^\\s*$') THEN NULL
+      WHEN tv IS NULL THEN 'not_json'
+      WHEN json_type(tv) <> 'OBJECT' THEN 'not_object'
+      WHEN NOT ({_TYPE_CHECKS}) THEN 'wrong_type'
+    END AS reason,
+    regexp_matches(t, '^\\s*$') AS blank
+  FROM texts
+),
+validated AS (
+  SELECT key, line_no, line, t, tv,
+         CASE WHEN blank THEN 'blank' WHEN reason IS NULL THEN 'ok' ELSE 'bad' END AS status, reason
+  FROM checked
+),
+good_lines AS (
+  SELECT key, line_no,
+         json_extract_string(tv, '$.event') AS "event", json_extract_string(tv, '$.on') AS "on",
+         json_extract_string(tv, '$.at') AS created_at,
+         json_extract_string(tv, '$.organization_id') AS organization_id,
+         json_extract_string(tv, '$.data.id') AS id,
+         CAST(json_extract(tv, '$.data.location.lat') AS DOUBLE) AS location_lat,
+         CAST(json_extract(tv, '$.data.location.lng') AS DOUBLE) AS location_lng,
+         json_extract_string(tv, '$.data.location.at') AS location_created_at,
+         json_extract_string(tv, '$.data.start') AS "start",
+         json_extract_string(tv, '$.data.finish') AS finish
+  FROM validated WHERE status = 'ok'
+)"""
+
+VALIDATE_EVENT_LINES_SQL = _with(VALIDATED_LINES_CTE) + """SELECT v.key, v.line_no, v.status, v.reason,
+  g."event", g.id AS entity_id, g.created_at
+FROM validated v LEFT JOIN good_lines g ON v.key = g.key AND v.line_no = g.line_no"""
