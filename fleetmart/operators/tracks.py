@@ -70,14 +70,19 @@ def vehicle_trips(positions: DataFrame, gap_seconds: float = 600.0) -> DataFrame
 def latest_position(positions: DataFrame) -> DataFrame:
     """Greatest position per vehicle by (updated_at, lat, lng, organization_id), NULL smallest.
 
-    A max over a struct: a partial aggregation, so merging in any order and
-    any grouping of batches gives the same row.
+    The newest time per vehicle comes from a hash aggregation; positions
+    meet it on ``(vehicle_id, updated_at)``, a key that spreads even a
+    flooding vehicle over many tasks; the few rows left at each vehicle's
+    newest time are then ordered by the full key. The result does not
+    depend on how rows were grouped into batches.
     """
-    best = F.max(F.struct("updated_at", "lat", "lng", "organization_id"))
-    return positions.groupBy("vehicle_id").agg(best.alias("_b")).select(
+    newest = positions.groupBy("vehicle_id").agg(F.max("updated_at").alias("updated_at"))
+    at_newest = positions.join(newest, ["vehicle_id", "updated_at"], "inner")
+    best = F.max(F.struct("lat", "lng", "organization_id"))
+    return at_newest.groupBy("vehicle_id", "updated_at").agg(best.alias("_b")).select(
         "vehicle_id",
         F.col("_b.organization_id").alias("organization_id"),
-        F.col("_b.updated_at").alias("updated_at"),
+        "updated_at",
         F.col("_b.lat").alias("lat"),
         F.col("_b.lng").alias("lng"),
     )

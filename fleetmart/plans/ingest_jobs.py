@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flatten import conform_raw, envelope_to_raw, flatten_payload, rename_raw_columns
+from ..operators.flatten import envelope_to_raw, flatten_payload, rename_raw_columns
 from ..session import run_folder, use_utc
 from ..sources import files as srcfiles
 from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, split_files, validate_lines
@@ -70,7 +70,14 @@ def validate_event_lines(spark: SparkSession, data_dir: str, dest: str | None =
     event, entity id and time of ok lines.
     """
     dest = dest or run_folder(spark, "validate-lines")
-    validated = validate_lines(read_input(spark, data_dir, "event_lines"))
+    lines = read_input(spark, data_dir, "event_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Parsing is the costly step; a table stored as few row groups
+        # would parse in few tasks.
+        lines = lines.repartition(cores, "key")
+    write_parquet(validate_lines(lines), f"{dest}/validated", mode="overwrite")
+    validated = read_parquet(spark, f"{dest}/validated")
     write_parquet(bad_lines(validated), f"{dest}/quarantine", mode="overwrite")
     return validated.select(
         "key", "line_no", "status", "reason", "event", F.col("id").alias("entity_id"), "created_at"

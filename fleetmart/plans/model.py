@@ -16,7 +16,6 @@ from ..operators import dimensions, fact, periods, staging
 from ..operators.flatten import envelope_to_raw
 from ..operators.joins import broadcast_if_small
 from ..session import cut_lineage, table_path, use_utc
-from .. import schemas
 from ..sources.tables import read_parquet
 
 
@@ -95,5 +94,3 @@ class Warehouse:
     def period_positions(self) -> DataFrame:
         return periods.positions_in_period(self.positions, self.periods, days=self.period_days)
 
-
-__all__ = ["Warehouse", "read_input", "raw_from_events", "schemas"]

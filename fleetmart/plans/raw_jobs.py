@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import parse_timestamp
-from ..operators.flatten import envelope_to_raw
 from ..operators.joins import broadcast_if_small
 from ..session import run_folder, use_utc
 from ..sources.tables import parquet_roundtrip
@@ -110,15 +109,3 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = 36
         F.floor(F.max("_delay")).cast("bigint").alias("max_delay_seconds"),
     )
     return agg.withColumn("late_share", F.col("late_rows") / F.col("rows"))
-
-
-__all__ = [
-    "flatten_payload",
-    "dedupe_raw_events",
-    "raw_parquet_roundtrip",
-    "duplicate_event_report",
-    "entity_type_conflicts",
-    "file_event_stats",
-    "late_event_report",
-    "envelope_to_raw",
-]

@@ -70,6 +70,9 @@ class SnapshotTable:
         else:
             merged = incoming
         parts = [self.partition, VERSION] if self.partition else [VERSION]
+        if self.partition:
+            # One file per touched partition instead of one per task and partition.
+            merged = merged.repartition(self.partition)
         (
             merged.withColumn(VERSION, F.lit(version))
             .write.mode("overwrite")
