@@ -553,3 +553,61 @@ good_lines AS (
 VALIDATE_EVENT_LINES_SQL = _with(VALIDATED_LINES_CTE) + """SELECT v.key, v.line_no, v.status, v.reason,
   g."event", g.id AS entity_id, g.created_at
 FROM validated v LEFT JOIN good_lines g ON v.key = g.key AND v.line_no = g.line_no"""
+
+_RAW_SELECT = """"event", "on", created_at, organization_id, id, location_lat, location_lng,
+       location_created_at, "start", finish"""
+
+APPEND_RAW_TABLE_SQL = _with(RAW_CTE, VALIDATED_LINES_CTE) + f"""SELECT * FROM raw
+UNION ALL
+SELECT {_RAW_SELECT} FROM good_lines"""
+
+REPLACE_RAW_TABLE_SQL = _with(VALIDATED_LINES_CTE) + f"SELECT {_RAW_SELECT} FROM good_lines"
+
+INCREMENTAL_CTE = f"""keyed AS (
+  SELECT "event" AS event_type, "on" AS entity_type, {_ts('"at"')} AS updated_at, organization_id,
+         data.id AS entity_id, data.location.lat AS lat, data.location.lng AS lng,
+         {_ts('data."start"')} AS operating_period_start, {_ts('data.finish')} AS operating_period_finish,
+         source_key
+  FROM fleet_events
+),
+ranked AS (
+  SELECT k.*, dense_rank() OVER (ORDER BY s.modified_at NULLS FIRST, k.source_key) AS batch
+  FROM keyed k LEFT JOIN (SELECT DISTINCT key, modified_at FROM source_files) s ON k.source_key = s.key
+),
+seen AS (
+  SELECT entity_id, entity_type, min(batch) AS first_batch FROM ranked WHERE entity_id IS NOT NULL
+  GROUP BY entity_id, entity_type
+),
+batch_fact AS (
+  SELECT r.*, r.batch AS b
+  FROM ranked r JOIN seen e ON r.entity_id = e.entity_id AND e.first_batch <= r.batch
+  WHERE r.organization_id IS NOT NULL
+),
+per_batch AS (SELECT b, count(*) AS n, max(updated_at) AS m FROM batch_fact GROUP BY b),
+marks AS (
+  SELECT b, coalesce(sum(n) OVER w, 0) AS stored_before, max(m) OVER w AS mark
+  FROM per_batch WINDOW w AS (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+incremental AS (
+  SELECT md5(f.entity_id || '-' || coalesce(strftime(f.updated_at, '%Y-%m-%d %H:%M:%S.%f'), '_null_')) AS event_id,
+         f.entity_id, f.updated_at, f.organization_id,
+         CASE WHEN (f.lat IS NULL) = (f.lng IS NULL)
+              THEN md5({_coord('f.lat')} || '-' || {_coord('f.lng')}) END AS location_id,
+         f.operating_period_start, f.operating_period_finish, f.event_type
+  FROM batch_fact f JOIN marks m ON f.b = m.b
+  WHERE m.stored_before = 0 OR f.updated_at > m.mark
+)"""
+
+INCREMENTAL_FACT_LOAD_SQL = _with(INCREMENTAL_CTE) + "SELECT * FROM incremental"
+
+LOAD_GAP_REPORT_SQL = _with(*BASE, INCREMENTAL_CTE) + """, s AS (
+  SELECT CAST(updated_at AS DATE) AS "day", count(*) AS staged_rows FROM staged GROUP BY 1
+), f AS (
+  SELECT CAST(updated_at AS DATE) AS "day", count(*) AS fact_rows FROM fct GROUP BY 1
+), i AS (
+  SELECT CAST(updated_at AS DATE) AS "day", count(*) AS incremental_rows FROM incremental GROUP BY 1
+)
+SELECT s."day", s.staged_rows, coalesce(f.fact_rows, 0) AS fact_rows,
+       coalesce(i.incremental_rows, 0) AS incremental_rows,
+       coalesce(f.fact_rows, 0) - coalesce(i.incremental_rows, 0) AS dropped_rows
+FROM s LEFT JOIN f ON s."day" IS NOT DISTINCT FROM f."day" LEFT JOIN i ON s."day" IS NOT DISTINCT FROM i."day\""""
