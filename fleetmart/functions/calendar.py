@@ -25,6 +25,16 @@ def format_date(col: Column, pattern: str) -> Column:
     return F.date_format(col, DATE_PATTERNS.get(pattern, pattern))
 
 
+def extract_date_parts(col: Column) -> dict[str, Column]:
+    """Year, month, day of month and day of week (Sunday 1 to Saturday 7)."""
+    return {
+        "year": F.year(col),
+        "month": F.month(col),
+        "day": F.dayofmonth(col),
+        "day_of_week": F.dayofweek(col),
+    }
+
+
 def zero_pad(col: Column, width: int) -> Column:
     """Integer as text left-padded with zeros (month ``6`` -> ``06``)."""
     return F.lpad(col.cast("string"), width, "0")
@@ -63,13 +73,14 @@ def date_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date) ->
 
 def calendar_columns(day: Column) -> list[Column]:
     """The nine calendar attributes of a date column."""
+    parts = extract_date_parts(day)
     return [
         format_date(day, "%Y%m%d").alias("date_id"),
         format_date(day, "%Y-%m-%d").alias("date_day"),
-        F.year(day).cast("bigint").alias("year"),
+        parts["year"].cast("bigint").alias("year"),
         format_date(day, "%Y-%m").alias("year_month"),
-        zero_pad(F.month(day), 2).alias("month"),
-        F.dayofmonth(day).cast("bigint").alias("day"),
+        zero_pad(parts["month"], 2).alias("month"),
+        parts["day"].cast("bigint").alias("day"),
         format_date(day, "%B").alias("month_name"),
         format_date(day, "%A").alias("day_of_week"),
         is_weekend(day).alias("is_weekend"),

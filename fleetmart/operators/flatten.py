@@ -73,3 +73,14 @@ def envelope_to_raw(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Columns named in ``keep`` are carried after the ten raw columns.
     """
     return conform_raw(rename_raw_columns(flatten_payload(events)), keep)
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame | None:
+    """Union-all of per-file frames by column name; missing columns become NULL.
+
+    Repeats stay. Returns None for no batches (nothing to load).
+    """
+    out = None
+    for df in batches:
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out

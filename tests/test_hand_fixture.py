@@ -112,3 +112,27 @@ def test_fact_equals_literal_joins(spark, scratch):
     wh = _wh(spark, scratch, HAND_LINES + odd)
     literal = fct_event_by_joins(wh.staged, wh.dim_entity, wh.dim_organization, wh.dim_location)
     assert sorted(map(tuple, wh.fact.collect()), key=str) == sorted(map(tuple, literal.collect()), key=str)
+
+
+def test_calendar_has_every_day(spark):
+    from fleetmart.operators.dimensions import dim_date
+
+    cal = dim_date(spark)
+    assert cal.count() == 1825
+    assert cal.where("is_weekend").count() == 521
+    first = cal.first()
+    assert (first.date_id, first.date_day, first.year, first.year_month, first.month, first.day,
+            first.month_name, first.day_of_week, first.is_weekend) == (
+        "20190101", "2019-01-01", 2019, "2019-01", "01", 1, "January", "Tuesday", False)
+    assert dim_date(spark, "2020-01-01", "2020-01-01").count() == 0
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from fleetmart.operators.flatten import union_batches
+
+    a = spark.createDataFrame([("x", 1)], "event string, n int")
+    b = spark.createDataFrame([("y", "z")], "event string, note string")
+    both = union_batches([a, b, a])
+    assert both.count() == 3
+    assert set(both.columns) == {"event", "n", "note"}
+    assert union_batches([]) is None
