@@ -194,9 +194,12 @@ def land_raw_files(manifest: DataFrame, source_root: str, dest_root: str, partit
                 out.append((key, written, modified, pd.Timestamp.now(tz="UTC").tz_localize(None)))
             yield pd.DataFrame(out, columns=["key", "size", "source_modified_at", "landed_at"])
 
-    keys = manifest.select("key", "modified_at")
-    if partitions:
-        keys = keys.repartition(partitions, "key")
+    # Copies are I/O-bound per file: spread the listing (a small table of
+    # keys) over the cluster so files copy in parallel, whatever the
+    # listing's own layout.
+    spark = manifest.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
+    keys = manifest.select("key", "modified_at").repartition(n, "key")
     return keys.mapInPandas(copy, COPIED)
 
 
