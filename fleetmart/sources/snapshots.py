@@ -50,7 +50,7 @@ class SnapshotTable:
         if below is not None:
             df = df.where(F.col(VERSION) < below)
         keys = [self.partition] if self.partition else []
-        # One row per stored partition (a day at most): bounded by the calendar.
+        # One row per stored partition (a calendar period): bounded by the calendar.
         newest = df.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
         out = df.join(F.broadcast(newest), [*keys, VERSION], "left_semi")
         return out if keep_version else out.drop(VERSION)

@@ -70,11 +70,13 @@ def _window_cells(positions: DataFrame) -> DataFrame:
         "organization_id",
         start.alias("window_start"),
         "vehicle_id",
-    ).agg(F.count(F.lit(1)).alias("positions")).withColumn("window_day", F.to_date("window_start"))
+    ).agg(F.count(F.lit(1)).alias("positions")).withColumn(
+        "window_week", F.to_date(F.date_trunc("week", "window_start"))
+    )
 
 
 def _merge_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("organization_id", "window_start", "vehicle_id", "window_day").agg(
+    return cells.groupBy("organization_id", "window_start", "vehicle_id", "window_week").agg(
         F.sum("positions").alias("positions")
     )
 
@@ -97,9 +99,11 @@ def stream_positions_per_window(spark: SparkSession, events: DataFrame, state_ro
     """Positions and vehicles per organization in ten-minute event-time windows.
 
     State: one row per (organization, window, vehicle), partitioned by the
-    window's day so a micro-batch rewrites only the days it touches.
+    window's week so a micro-batch rewrites only the weeks it touches. Late
+    rows spread a batch over many days anyway; weeks keep the partition
+    count (and the files per rewrite) low at the same rewrite volume.
     """
-    table = SnapshotTable(spark, f"{state_root}/cells", partition="window_day")
+    table = SnapshotTable(spark, f"{state_root}/cells", partition="window_week")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(_window_cells(batch), batch_id, _merge_cells)
