@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from fleetmart.plans import fleet_jobs, period_jobs, warehouse_jobs
 from fleetmart.plans.model import Warehouse
 

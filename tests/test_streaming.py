@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from fleet_data import event
 from fleetmart.operators.staging import stage_events, staged_positions
 from fleetmart.operators.flatten import envelope_to_raw
