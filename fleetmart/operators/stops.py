@@ -7,7 +7,8 @@ starts the next run. Runs lasting ``min_seconds`` or more are stops.
 
 The rule is sequential, and a parked tracker can stay in one run for days,
 so one task per vehicle would hold a whole history. Instead each vehicle's
-track is cut into time chunks (an hour by default) and each chunk is
+track is cut into time chunks (sized per vehicle to hold a bounded number
+of positions) and each chunk is
 processed on its own in one sequential pass over a partition sorted by
 vehicle, chunk and time (``mapInPandas``):
 
@@ -47,6 +48,7 @@ from pyspark.sql.types import (
 
 from ..functions.geo import EARTH_RADIUS_KM
 from ..session import cut_lineage, ship_package
+from .joins import BROADCAST_MAX_ROWS
 
 SEGMENTS = StructType(
     [
@@ -131,13 +133,51 @@ def _dist_col(lat1, lng1, lat2, lng2):
     return haversine_km(lat1, lng1, lat2, lng2) * F.lit(1000.0)
 
 
+# Chunk sizing: aim at this many positions per chunk, between a minute and
+# 32 days, in powers of two seconds.
+CHUNK_TARGET_ROWS = 50_000
+CHUNK_MIN_SECONDS = 60
+CHUNK_MAX_SECONDS = 32 * 86_400
+
+
+def chunk_lengths(positions: DataFrame, target_rows: int = CHUNK_TARGET_ROWS) -> DataFrame:
+    """Per vehicle, a chunk length in seconds holding about ``target_rows`` positions.
+
+    A flooding tracker gets short chunks (bounded work per task); a quiet
+    vehicle gets long ones, so few chunks and few chains of parked chunks.
+    """
+    stats = positions.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        ((F.unix_micros(F.max("updated_at")) - F.unix_micros(F.min("updated_at"))) / 1e6).alias("_span"),
+    )
+    rate = F.col("_n") / F.greatest(F.col("_span"), F.lit(3600.0))
+    exponent = F.floor(F.log2(F.lit(float(target_rows)) / rate))
+    seconds = F.pow(F.lit(2.0), exponent)
+    clamped = F.least(F.greatest(seconds, F.lit(float(CHUNK_MIN_SECONDS))), F.lit(float(CHUNK_MAX_SECONDS)))
+    return stats.select("vehicle_id", clamped.cast("bigint").alias("_chunk_seconds"))
+
+
 def vehicle_stops(positions: DataFrame, radius_m: float = 50.0, min_seconds: float = 300.0,
-                  chunk_seconds: int = 3600) -> DataFrame:
-    """Stops per vehicle: vehicle_id, stop_start, stop_end, lat, lng (anchor), positions."""
+                  chunk_seconds: int | None = None) -> DataFrame:
+    """Stops per vehicle: vehicle_id, stop_start, stop_end, lat, lng (anchor), positions.
+
+    ``chunk_seconds`` fixes the chunk length; by default each vehicle gets
+    its own (``chunk_lengths``), joined by broadcast when the per-vehicle
+    table's counted size allows, else one hour for all.
+    """
     ship_package(positions.sparkSession)
-    pos = positions.select("vehicle_id", "updated_at", "lat", "lng").withColumn(
-        "_chunk", F.floor(F.unix_micros("updated_at") / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
-    )
+    pos = positions.select("vehicle_id", "updated_at", "lat", "lng")
+    if chunk_seconds is None:
+        lengths = cut_lineage(chunk_lengths(pos))
+        if lengths.count() <= BROADCAST_MAX_ROWS:
+            pos = pos.join(F.broadcast(lengths), "vehicle_id", "inner")
+        else:
+            pos = pos.withColumn("_chunk_seconds", F.lit(3600).cast("bigint"))
+    else:
+        pos = pos.withColumn("_chunk_seconds", F.lit(int(chunk_seconds)).cast("bigint"))
+    pos = pos.withColumn(
+        "_chunk", F.floor(F.unix_micros("updated_at") / (F.col("_chunk_seconds") * 1_000_000)).cast("bigint")
+    ).drop("_chunk_seconds")
 
     def run(anchors: DataFrame | None) -> DataFrame:
         if anchors is None:

@@ -132,7 +132,7 @@ def _parked_positions(seed):
     return rows
 
 
-@pytest.mark.parametrize("chunk_seconds", [60, 3600])
+@pytest.mark.parametrize("chunk_seconds", [60, 3600, None])
 def test_stops_match_brute_force(spark, chunk_seconds):
     from fleetmart.operators.stops import vehicle_stops
 
