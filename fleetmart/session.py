@@ -50,9 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set: point it at a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="fleetmart-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

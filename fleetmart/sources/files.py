@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ..session import ship_package
+from ..session import local_path, ship_package
 
 JSON_SUFFIX = ".json"
 
@@ -147,9 +147,11 @@ def _join(root: str, key: str) -> str:
 def _filesystem(uri: str):
     import pyarrow.fs as pafs
 
-    if "://" in uri and not uri.startswith("file://"):
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), local_path(uri)
+    if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), uri.replace("file://", "", 1)
+    return pafs.LocalFileSystem(), uri
 
 
 def land_raw_files(manifest: DataFrame, source_root: str, dest_root: str, partitions: int | None = None) -> DataFrame:
