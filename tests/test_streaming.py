@@ -92,3 +92,24 @@ def test_stream_ingest_reads_each_file_once(spark, scratch):
     assert stream_ingest(spark, src, lake).count() == 3
     q = spark.read.parquet(os.path.join(lake, "quarantine")).collect()
     assert [(r.key, r.line_no, r.reason) for r in q] == [("d/a.json", 2, "not_json")]
+
+
+def test_stream_and_first_hourly_load_agree(spark, scratch):
+    import datetime as dt
+
+    from fleetmart.plans import ingest_jobs
+    from fleetmart.sources import files
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(os.path.join(src, "a"))
+    lines = [event("update", "vehicle", f"2024-01-01T00:0{i}:00Z", "o", f"v{i % 3}", location=(1.0 + i, 2.0))
+             for i in range(8)]
+    for n, chunk in enumerate((lines[:3], lines[3:5], lines[5:])):
+        with open(os.path.join(src, "a", f"f{n}.json"), "w") as fh:
+            # made-up device files; the last one holds a broken line
+            fh.write("\n".join(chunk) + ("\n[1,2\n" if n == 2 else "\n"))
+    streamed = stream_ingest(spark, src, os.path.join(scratch, "stream"))
+    now = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    hourly = ingest_jobs.ingest_batch(spark, files.list_files(spark, src), src, os.path.join(scratch, "lake"), now)
+    assert _sorted(streamed, streamed.columns) == _sorted(hourly, streamed.columns)
+    assert streamed.count() == 8
