@@ -24,9 +24,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def raw_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    For jobs whose heavy per-row work (timestamp parsing, key hashing) runs
+    before their first shuffle: a table stored as one row group would do
+    all of it in one task. Inputs that already split into many scan tasks
+    pass through untouched, so this costs a shuffle only on small data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def raw_from_events(spark: SparkSession, data_dir: str, spread_scan: bool = False) -> DataFrame:
     """The flat raw table of the landed event lines (``fleet_events``)."""
-    return envelope_to_raw(read_input(spark, data_dir, "fleet_events").drop("source_key"))
+    events = read_input(spark, data_dir, "fleet_events").drop("source_key")
+    return envelope_to_raw(spread(events) if spread_scan else events)
 
 
 class Warehouse:
@@ -38,9 +53,9 @@ class Warehouse:
         self.raw = raw
 
     @classmethod
-    def from_events(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+    def from_events(cls, spark: SparkSession, data_dir: str, spread_scan: bool = False) -> "Warehouse":
         use_utc(spark)
-        return cls(spark, raw_from_events(spark, data_dir))
+        return cls(spark, raw_from_events(spark, data_dir, spread_scan))
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -45,7 +45,8 @@ def average_distance_per_period(spark: SparkSession, data_dir: str, dest: str |
     """
     use_utc(spark)
     dest = dest or run_folder(spark, "average-distance")
-    tables = refresh_warehouse(raw_from_events(spark, data_dir), f"{dest}/warehouse", full_refresh=True)
+    raw = raw_from_events(spark, data_dir, spread_scan=True)
+    tables = refresh_warehouse(raw, f"{dest}/warehouse", full_refresh=True)
     fact = tables["fct_event"]
     positions = periods.positions_from_locations(fact, tables["dim_location"])
     resolved = cut_lineage(periods.operating_periods(fact))
