@@ -147,3 +147,14 @@ def test_ingest_batch_appends_and_quarantines(spark, scratch):
     q = spark.read.parquet(lk.quarantine).collect()
     assert [(r.key, r.line_no, r.reason) for r in q] == [("d/lo.json", 2, "not_json")] * 2
     assert spark.read.parquet(lk.landed_log).count() == 3
+
+
+def test_copy_accepts_file_uris(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _write(src, "d/a.json", LINE + "\n", NOW)
+    listing = files.list_files(spark, src)
+    dest = "file:" + os.path.join(scratch, "lake")
+    copied = files.land_raw_files(listing, "file://" + src, dest).collect()
+    assert [r.key for r in copied] == ["d/a.json"]
+    with open(os.path.join(scratch, "lake", "d", "a.json")) as fh:
+        assert fh.read() == LINE + "\n"
