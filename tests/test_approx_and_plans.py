@@ -91,3 +91,22 @@ def test_time_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(modified_at), GreaterThan(modified_at" in _plan(listing)
     staged = Warehouse.from_events(spark, data).staged.select("entity_id", "organization_id")
     assert "ReadSchema: struct<organization_id:string,data:struct<id:string>>" in _plan(staged)
+
+
+def test_position_windows_never_span_a_whole_track(spark):
+    import re
+
+    data = sf_dir("sf0.001")
+    checked = 0
+    for df in (fleet_jobs.vehicle_trips(spark, data), fleet_jobs.gps_jump_outliers(spark, data),
+               fleet_jobs.vehicle_daily_distance(spark, data), period_jobs.vehicle_distance(spark, data)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for spec in re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan):
+            items = [x.strip() for x in spec.split(",")]
+            first_order = next(i for i, x in enumerate(items) if " ASC" in x or " DESC" in x)
+            partition, order = items[:first_order], items[first_order:]
+            if order[0].startswith("updated_at"):
+                # a window over positions: keyed by track and time bucket
+                assert any(x.startswith("_bucket") for x in partition), spec
+                checked += 1
+    assert checked >= 4
