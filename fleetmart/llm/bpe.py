@@ -48,8 +48,8 @@ def split(text: str) -> list[str]:
 
 
 #: Encoded pieces and judged pairs kept per Python worker; beyond it the memory starts afresh.
-CACHED_PIECES = 600_000
-CACHED_PAIRS = 600_000
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 300_000
 
 #: Rank of a pair that is no token.
 NO_RANK = 1 << 62
@@ -195,9 +195,11 @@ def decode_tokens(docs: DataFrame, rank_file: str, tokens: str = "token_ids", ou
     name = rank_file.rstrip("/").rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _encoder(name).vocabulary
+        vocabulary = {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
         for batch in batches:
-            found = [b"".join(map(vocabulary.__getitem__, ids or ())) for ids in batch.column("tokens").to_pylist()]
+            ids = batch.column("tokens").fill_null([])
+            ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+            found = [b"".join(map(vocabulary.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())], ["row", "bytes"])
 
     rows = packed(docs, tokens=docs[f"`{tokens}`"])
