@@ -35,8 +35,8 @@ WORDS, PERCENT = 5, 80
 
 BANDS, ROWS = 80, 8
 
-#: Centres per bucket after the first repeat; small buckets are then settled at once.
-CENTRES = 8
+#: Each repeat has this many times as many centres per bucket, so the number of repeats grows with the logarithm of what stays open.
+MORE_CENTRES = 16
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
@@ -128,7 +128,7 @@ def link_classes(classes: DataFrame, bodies: DataFrame, words: int, percent: int
         new = compared.where(_linked(percent)).select(F.col("node").alias("a"), F.col("centre").alias("b"))
         links = stars(new if links is None else links.unionByName(new))
         buckets = stored(_open_buckets(met, seen, links, slack), "buckets")
-        centres = CENTRES
+        centres *= MORE_CENTRES
     return links if links is not None else classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
 
 
