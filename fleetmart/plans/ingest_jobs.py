@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.flatten import envelope_to_raw, flatten_payload, rename_raw_columns
 from ..session import run_folder, use_utc
 from ..sources import files as srcfiles
-from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, split_files, validate_lines
+from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, split_files, validate_lines
 from ..sources.tables import append_table, read_parquet, write_parquet
 from .model import read_input
 
@@ -71,11 +71,6 @@ def validate_event_lines(spark: SparkSession, data_dir: str, dest: str | None =
     """
     dest = dest or run_folder(spark, "validate-lines")
     lines = read_input(spark, data_dir, "event_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        # Parsing is the costly step; a table stored as few row groups
-        # would parse in few tasks.
-        lines = lines.repartition(cores, "key")
     write_parquet(validate_lines(lines), f"{dest}/validated", mode="overwrite")
     validated = read_parquet(spark, f"{dest}/validated")
     write_parquet(bad_lines(validated), f"{dest}/quarantine", mode="overwrite")
@@ -87,17 +82,11 @@ def validate_event_lines(spark: SparkSession, data_dir: str, dest: str | None =
 def read_recent_json(spark: SparkSession, root: str, since: dt.datetime) -> DataFrame:
     """Strictly parse every file under ``root`` modified at or after ``since``, any suffix.
 
-    The time filter is on the file metadata, so Spark skips older files
-    when it lists the folder, before reading any bytes.
+    Older files are skipped by the folder's listing, before any bytes are read.
     """
     use_utc(spark)
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .where(F.col("_metadata.file_modification_time") >= F.lit(since))
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    return parse_lines_strict(split_files(files, root))
+    recent = srcfiles.list_files(spark, root, glob="*").where(F.col("modified_at") >= F.lit(since))
+    return parse_lines_strict(split_files(srcfiles.read_files(recent, root)))
 
 
 def infer_and_union_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -106,29 +95,21 @@ def infer_and_union_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Spark's JSON reader infers each record's fields and merges them by name
     across all files (missing columns NULL, conflicting types widened), in
     one distributed pass; the payload is then flattened and renamed to raw
-    names. Columns beyond the raw ones are kept. Lines that are not JSON
-    objects are dropped here; ``validate_lines`` is the path that
-    quarantines them.
+    names. Columns beyond the raw ones are kept. A line that is not a JSON
+    object stays as a row whose text is in ``_corrupt_record``.
     """
     if not paths:
         return spark.createDataFrame([], "event string")
-    df = spark.read.option("mode", "DROPMALFORMED").json(paths)
+    df = spark.read.option("mode", "PERMISSIVE").json(paths)
     return rename_raw_columns(flatten_payload(df))
 
 
-def _load_lines(spark: SparkSession, lake: Lake, copies: DataFrame) -> DataFrame:
-    # The reader needs the paths of this load's files (file metadata, as any
-    # Spark file read does); listing the whole raw zone instead would grow
-    # with its history.
-    keys = [r["key"] for r in copies.select("key").distinct().collect()]
-    paths = [f"{lake.raw_zone}/{k}" for k in keys]
-    return read_lines(spark, paths, root=lake.raw_zone)
-
-
 def load_files(spark: SparkSession, selected: DataFrame, source_root: str, lake_root: str,
                keep_source_key: bool = False) -> DataFrame:
-    """Copy ``selected`` files to the raw zone, log the copies, quarantine bad lines, append good rows.
+    """Copy ``selected`` files to the raw zone, quarantine bad lines, append good rows, log the copies.
 
+    The log comes last: a load that fails midway leaves its files unlogged, and
+    the next catch-up load takes them again.
     Returns the appended raw rows (with ``source_key`` when asked).
     """
     use_utc(spark)
@@ -137,14 +118,14 @@ def load_files(spark: SparkSession, selected: DataFrame, source_root: str, lake_
     copies_path = f"{run}/copies"
     write_parquet(srcfiles.land_raw_files(selected, source_root, lake.raw_zone), copies_path)
     copies = read_parquet(spark, copies_path)
-    append_table(copies, lake.landed_log)
-    validated = validate_lines(_load_lines(spark, lake, copies))
+    validated = validate_lines(split_files(srcfiles.read_files(copies, lake.raw_zone)))
     batch_path = f"{run}/rows"
     write_parquet(validated, batch_path)
     validated = read_parquet(spark, batch_path)
     append_table(bad_lines(validated), lake.quarantine)
     rows = good_rows(validated, keep=("key",)).withColumnRenamed("key", "source_key")
     append_table(rows.drop("source_key"), lake.raw_table)
+    append_table(copies, lake.landed_log)
     return rows if keep_source_key else rows.drop("source_key")
 
 

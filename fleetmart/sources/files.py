@@ -205,6 +205,28 @@ def land_raw_files(manifest: DataFrame, source_root: str, dest_root: str, partit
     return keys.mapInPandas(copy, COPIED)
 
 
+def read_files(keys: DataFrame, root: str) -> DataFrame:
+    """Whole files ``root/key`` as ``(path, value)`` with the exact key as path.
+
+    Executors read the files, whatever their names; a file already gone is
+    skipped. Bytes that are not UTF-8 become replacement characters.
+    """
+    ship_package(keys.sparkSession)
+
+    def read(batches):
+        import pyarrow.fs as pafs
+
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            for key in pdf["key"]:
+                if fs.get_file_info(_join(base, key)).type == pafs.FileType.File:
+                    with fs.open_input_stream(_join(base, key)) as f:
+                        yield pd.DataFrame({"path": [key], "value": [f.read().decode("utf-8", "replace")]})
+
+    n = keys.sparkSession.sparkContext.defaultParallelism * 2
+    return keys.select("key").distinct().repartition(n, "key").mapInPandas(read, "path string, value string")
+
+
 def delete_files(keys: DataFrame, root: str) -> DataFrame:
     """Delete ``root/key`` for each key on the executors; returns the keys deleted.
 

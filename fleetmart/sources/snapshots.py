@@ -42,6 +42,12 @@ class SnapshotTable:
             return None
         return self.spark.read.option("basePath", self.root).parquet(self.root)
 
+    def next_version(self) -> int:
+        """The version after the newest one stored, 0 for an empty table."""
+        df = self._all()
+        newest = None if df is None else df.agg(F.max(VERSION)).first()[0]
+        return 0 if newest is None else newest + 1
+
     def read(self, below: int | None = None, keep_version: bool = False) -> DataFrame | None:
         """Each partition's newest version (below ``below`` if given), or None if empty."""
         df = self._all()
@@ -72,8 +78,9 @@ class SnapshotTable:
             merged = incoming
         parts = [self.partition, VERSION] if self.partition else [VERSION]
         if self.partition:
-            # One file per touched partition instead of one per task and partition.
-            merged = merged.repartition(self.partition)
+            # About one file per touched partition instead of one per task and
+            # partition; adaptive execution splits partitions that are large.
+            merged = merged.hint("rebalance", self.partition)
         (
             merged.withColumn(VERSION, F.lit(version))
             .write.mode("overwrite")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from fleetmart.sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, validate_lines
 
@@ -22,6 +21,11 @@ CASES = [
     ("   \t", "blank", None),
     ('{"event":"update","on":"vehicl', "bad", "not_json"),
     ('{"event": update}', "bad", "not_json"),
+    ('{"event":"update"} trailing', "bad", "not_json"),
+    ('{"event":"a"}{"event":"b"}', "bad", "not_json"),
+    ('{"event":"a"}]', "bad", "not_json"),
+    ('{"event":"a"}}', "bad", "not_json"),
+    ('{"event":"a"},{"event":"b"}', "bad", "not_json"),
     ("[]", "bad", "not_object"),
     ("null", "bad", "not_object"),
     ('{"event":"update","data":{"id":"v","location":{"lat":"59.1","lng":8.9}}}', "bad", "wrong_type"),
@@ -82,6 +86,14 @@ def test_read_lines_numbers_lines(spark, scratch):
     assert got == [("a/x.json", 1, '{"event":"a"}'), ("a/x.json", 2, ""), ("a/x.json", 3, '{"event":"b"}')]
 
 
-def test_missing_path_raises(spark, scratch):
-    with pytest.raises(AnalysisException):
-        read_lines(spark, [os.path.join(scratch, "nope.json")]).collect()
+def test_a_missing_file_is_skipped(spark, scratch):
+    assert read_lines(spark, [os.path.join(scratch, "nope.json")]).collect() == []
+
+
+def test_awkward_names_keep_their_keys(spark, scratch):
+    names = ["a b.json", "p%20q.json", "_h.json", ".x.json", "c+d.json"]
+    for name in names:
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write('{"event":"a"}\n')
+    got = read_lines(spark, [os.path.join(scratch, n) for n in names], root=scratch)
+    assert sorted(r.key for r in got.collect()) == sorted(names)
