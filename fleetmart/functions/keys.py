@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from .timestamps import timestamp_key_text
 
@@ -20,8 +19,15 @@ SEPARATOR = "-"
 
 
 def coordinate_text(col: Column) -> Column:
-    """A coordinate as a plain decimal with nine fraction digits."""
-    return col.cast("decimal(38,9)").cast("string")
+    """A coordinate as a plain decimal with nine fraction digits, in every SQL mode.
+
+    Written from whole billionths, as small decimals may print with an exponent.
+    """
+    value = col.cast("decimal(38,9)")
+    digits = (F.abs(value) * F.lit(10**9).cast("decimal(10,0)")).cast("decimal(38,0)").cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(10)), F.lit("0"))
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(digits, r"(\d{9})$", ".$1"))
 
 
 def key_text(col: Column, kind: str = "string") -> Column:
@@ -48,14 +54,6 @@ def surrogate_key(*parts: tuple[Column, str] | Column) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *texts))
 
 
-def kind_of(data_type) -> str:
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return "double"
-    if isinstance(data_type, TimestampType):
-        return "timestamp"
-    return "string"
-
-
 # Key of the (NULL, NULL) coordinate pair: the shared key of every event
 # without a position, and therefore the one hot location key.
 NULL_PAIR_KEY = "103ca52e7aeba581cd398fd0136e22ab"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import surrogate_key
 from ..schemas import FACT_COLUMNS
 from .dimensions import location_key
-from .joins import broadcast_if_small, join_entity, join_location, join_organization
+from .joins import join_entity, join_location, join_organization
 
 
 def event_key(entity_id, updated_at):
@@ -61,7 +61,6 @@ def fact_rows(
     ``multi_types`` may pass its multi-type ids when already materialized.
     """
     multi = multi_types if multi_types is not None else multi_type_entities(dim_entity)
-    multi = broadcast_if_small(multi)
     rows = staged.where(F.col("entity_id").isNotNull() & F.col("organization_id").isNotNull())
     rows = rows.join(multi, "entity_id", "left")
     rows = rows.withColumn(

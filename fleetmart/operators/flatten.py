@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from ..schemas import RAW, RAW_RENAMES
 
 
+#: Columns of the envelope itself; all others are in its payload.
+ENVELOPE_COLUMNS = ("event", "on", "at", "organization_id")
+
+
 def _leaves(prefix: list[str], dtype: StructType) -> list[list[str]]:
     out = []
     for field in dtype.fields:
@@ -70,9 +74,27 @@ def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def envelope_to_raw(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Nested envelope rows (any extra columns) to the flat raw form.
 
-    Columns named in ``keep`` are carried after the ten raw columns.
+    Each raw column is taken by its full path (``data.location.lat``), so
+    whatever else the envelope or its payload holds cannot clash with it; a
+    missing path gives NULL. Columns named in ``keep`` are carried after the
+    ten raw columns.
     """
-    return conform_raw(rename_raw_columns(flatten_payload(events)), keep)
+    inner = {raw: name for name, raw in RAW_RENAMES.items()}
+    cols = []
+    for field in RAW.fields:
+        name = inner.get(field.name, field.name)
+        path = [name] if name in ENVELOPE_COLUMNS else ["data", *name.split(".")]
+        found = _ref(path) if _has_path(events.schema, path) else F.lit(None)
+        cols.append(found.cast(field.dataType).alias(field.name))
+    return events.select(*cols, *[F.col(f"`{c}`") for c in keep])
+
+
+def _has_path(schema: StructType, path: list[str]) -> bool:
+    for name in path:
+        if not isinstance(schema, StructType) or name not in schema.names:
+            return False
+        schema = schema[name].dataType
+    return True
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame | None:

@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and the warehouse's own joins."""
+"""The warehouse's own joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor. Past it, joins shuffle
-# both sides on their keys and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its counted size is within bounds.
-
-    ``df`` should be materialized (checkpointed or read from a table) so the
-    count does not repeat its computation.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_entity(staged: DataFrame, dim_entity: DataFrame) -> DataFrame:
     """Inner equi-join on ``entity_id`` alone (an id with two types doubles)."""
     return staged.join(dim_entity.select("entity_id"), "entity_id", "inner")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import NULL_PAIR_KEY
-from .joins import broadcast_if_small
 
 
 def fact_positions(fact_with_coordinates: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def positions_in_period(positions: DataFrame, periods: DataFrame, days: DataFram
     in none gives none, repeated positions repeat. ``days`` may pass the
     already exploded (and size-checked) periods.
     """
-    days = days if days is not None else broadcast_if_small(period_days(periods))
+    days = days if days is not None else period_days(periods)
     pos = positions.where(F.col("organization_id").isNotNull() & F.col("updated_at").isNotNull())
     pos = pos.withColumn("day", F.to_date("updated_at"))
     joined = pos.join(days, ["organization_id", "day"], "inner").where(
@@ -116,7 +115,7 @@ def positions_in_period(positions: DataFrame, periods: DataFrame, days: DataFram
 
 def positions_outside_periods(positions: DataFrame, periods: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per organization and UTC day: positions, those in no period, and their share."""
-    days = days if days is not None else broadcast_if_small(period_days(periods))
+    days = days if days is not None else period_days(periods)
     pos = positions.where(F.col("updated_at").isNotNull()).withColumn("day", F.to_date("updated_at"))
     inside = pos.alias("p").join(
         days.alias("d"),

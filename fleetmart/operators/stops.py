@@ -48,7 +48,6 @@ from pyspark.sql.types import (
 
 from ..functions.geo import EARTH_RADIUS_KM
 from ..session import cut_lineage, ship_package
-from .joins import BROADCAST_MAX_ROWS
 
 SEGMENTS = StructType(
     [
@@ -162,17 +161,12 @@ def vehicle_stops(positions: DataFrame, radius_m: float = 50.0, min_seconds: flo
     """Stops per vehicle: vehicle_id, stop_start, stop_end, lat, lng (anchor), positions.
 
     ``chunk_seconds`` fixes the chunk length; by default each vehicle gets
-    its own (``chunk_lengths``), joined by broadcast when the per-vehicle
-    table's counted size allows, else one hour for all.
+    its own (``chunk_lengths``).
     """
     ship_package(positions.sparkSession)
     pos = positions.select("vehicle_id", "updated_at", "lat", "lng")
     if chunk_seconds is None:
-        lengths = cut_lineage(chunk_lengths(pos))
-        if lengths.count() <= BROADCAST_MAX_ROWS:
-            pos = pos.join(F.broadcast(lengths), "vehicle_id", "inner")
-        else:
-            pos = pos.withColumn("_chunk_seconds", F.lit(3600).cast("bigint"))
+        pos = pos.join(cut_lineage(chunk_lengths(pos)), "vehicle_id", "inner")
     else:
         pos = pos.withColumn("_chunk_seconds", F.lit(int(chunk_seconds)).cast("bigint"))
     pos = pos.withColumn(

@@ -72,7 +72,7 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str, dest: str | None
 
     dest = dest or run_folder(spark, "latest-position")
     table = SnapshotTable(spark, f"{dest}/vehicle_latest_position")
-    table.upsert(_positions(spark, data_dir), version=0, merge=tracks.latest_position)
+    table.upsert(_positions(spark, data_dir), version=table.next_version(), merge=tracks.latest_position)
     return table.read()
 
 

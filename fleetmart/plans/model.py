@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions, fact, periods, staging
 from ..operators.flatten import envelope_to_raw
-from ..operators.joins import broadcast_if_small
 from ..session import cut_lineage, table_path, use_utc
 from ..sources.tables import read_parquet
 
@@ -24,24 +23,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    For jobs whose heavy per-row work (timestamp parsing, key hashing) runs
-    before their first shuffle: a table stored as one row group would do
-    all of it in one task. Inputs that already split into many scan tasks
-    pass through untouched, so this costs a shuffle only on small data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def raw_from_events(spark: SparkSession, data_dir: str, spread_scan: bool = False) -> DataFrame:
+def raw_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat raw table of the landed event lines (``fleet_events``)."""
     events = read_input(spark, data_dir, "fleet_events").drop("source_key")
-    return envelope_to_raw(spread(events) if spread_scan else events)
+    return envelope_to_raw(events)
 
 
 class Warehouse:
@@ -53,9 +38,9 @@ class Warehouse:
         self.raw = raw
 
     @classmethod
-    def from_events(cls, spark: SparkSession, data_dir: str, spread_scan: bool = False) -> "Warehouse":
+    def from_events(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
         use_utc(spark)
-        return cls(spark, raw_from_events(spark, data_dir, spread_scan))
+        return cls(spark, raw_from_events(spark, data_dir))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -103,7 +88,7 @@ class Warehouse:
 
     @cached_property
     def period_days(self) -> DataFrame:
-        return broadcast_if_small(cut_lineage(periods.period_days(self.periods)))
+        return cut_lineage(periods.period_days(self.periods))
 
     @cached_property
     def period_positions(self) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import distance, periods
-from ..operators.joins import broadcast_if_small
 from ..session import cut_lineage, run_folder, use_utc
 from ..sources.tables import read_parquet, write_parquet
 from .model import Warehouse, raw_from_events
@@ -45,12 +44,12 @@ def average_distance_per_period(spark: SparkSession, data_dir: str, dest: str |
     """
     use_utc(spark)
     dest = dest or run_folder(spark, "average-distance")
-    raw = raw_from_events(spark, data_dir, spread_scan=True)
+    raw = raw_from_events(spark, data_dir)
     tables = refresh_warehouse(raw, f"{dest}/warehouse", full_refresh=True)
     fact = tables["fct_event"]
     positions = periods.positions_from_locations(fact, tables["dim_location"])
     resolved = cut_lineage(periods.operating_periods(fact))
-    days = broadcast_if_small(cut_lineage(periods.period_days(resolved)))
+    days = cut_lineage(periods.period_days(resolved))
     pairs = periods.positions_in_period(positions, resolved, days=days)
     answer = distance.average_distance_per_period(distance.vehicle_distance(pairs))
     answer = answer.select("period_id", "organization_id", "vehicles", "avg_km")

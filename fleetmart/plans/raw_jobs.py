@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import parse_timestamp
-from ..operators.joins import broadcast_if_small
 from ..session import run_folder, use_utc
 from ..sources.tables import parquet_roundtrip
 from .model import raw_from_events, read_input
@@ -100,7 +99,7 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = 36
     listing = read_input(spark, data_dir, "source_files").select(
         F.col("key").alias("source_key"), "modified_at"
     )
-    joined = events.join(broadcast_if_small(listing), "source_key", "inner")
+    joined = events.join(listing, "source_key", "inner")
     delay = (F.unix_micros("modified_at") - F.unix_micros("_at")) / F.lit(1_000_000.0)
     joined = joined.withColumn("_delay", delay)
     agg = joined.groupBy(F.to_date("_at").alias("day")).agg(
