@@ -48,8 +48,8 @@ def split(text: str) -> list[str]:
 
 
 #: Encoded pieces and judged pairs kept per Python worker; beyond it the memory starts afresh.
-CACHED_PIECES = 300_000
-CACHED_PAIRS = 300_000
+CACHED_PIECES = 250_000
+CACHED_PAIRS = 250_000
 
 #: Rank of a pair that is no token.
 NO_RANK = 1 << 62

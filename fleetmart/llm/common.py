@@ -14,10 +14,14 @@ from fleetmart.session import run_folder, ship_package
 #: The ASCII white space that separates words: space and \t \n \v \f \r.
 ASCII_SPACE = b" \t\n\v\f\r"
 
+#: Rows of a batch that Python workers get at once. Whole texts are large rows, and a worker holds several copies of a batch.
+BATCH_ROWS = 1000
+
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """Run ``fn`` over the Arrow batches of every partition."""
+    """Run ``fn`` over the Arrow batches of every partition, ``BATCH_ROWS`` rows at a time."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df.mapInArrow(fn, schema)
 
 
