@@ -120,9 +120,9 @@ def link_classes(classes: DataFrame, bodies: DataFrame, words: int, percent: int
         pairs = stored(pairs, "pairs")
         beside = pairs.where(near).select("node", "centre").join(bodies.select(F.col("id").alias("node"), "text"), "node")
         beside = beside.join(bodies.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        compared = map_batches(beside, _compare(words), "node long, centre long, common long, joint long")
-        # sets of too different sizes are at least as far apart as their sizes tell
-        unlike = pairs.where(~near).select("node", "centre", F.least("n", "centre_n").alias("common"), F.greatest("n", "centre_n").alias("joint"))
+        compared = map_batches(beside, _compare(words), "node long, centre long, common long, joint long").withColumn("exact", F.lit(True))
+        # sets of too different sizes are at least as far apart as their sizes tell, and maybe farther
+        unlike = pairs.where(~near).select("node", "centre", F.least("n", "centre_n").alias("common"), F.greatest("n", "centre_n").alias("joint"), F.lit(False).alias("exact"))
         compared = stored(compared.unionByName(unlike), "compared")
         seen = compared if seen is None else seen.unionByName(compared)
         new = compared.where(_linked(percent)).select(F.col("node").alias("a"), F.col("centre").alias("b"))
@@ -140,11 +140,12 @@ def _open_buckets(met: DataFrame, seen: DataFrame, links: DataFrame, slack: floa
     rest = met.select("bucket", "node").distinct().join(centres, ["bucket", "node"], "left_anti").join(first, "bucket")
     rest = rest.join(label, "node", "left").join(label.select(F.col("node").alias("first"), F.col("label").alias("first_label")), "first", "left")
     rest = rest.withColumn("label", F.coalesce("label", "node")).withColumn("first_label", F.coalesce("first_label", "first"))
-    known = seen.select("node", F.col("centre").alias("first"), (1 - F.col("common") / F.col("joint")).alias("distance"))
+    known = seen.select("node", F.col("centre").alias("first"), (1 - F.col("common") / F.col("joint")).alias("distance"), "exact")
     rest = rest.join(known, ["node", "first"], "left").withColumn("distance", F.coalesce("distance", F.lit(1.0)))
+    farthest = F.when(F.col("exact"), F.col("distance")).otherwise(1.0)
     nearest = F.min(F.when(F.col("label") != F.col("first_label"), F.col("distance"))).alias("nearest")
     rest = _several(rest, nearest)
-    may_reach = (F.col("label") != F.col("first_label")) | (F.col("distance") + slack + 1e-9 >= F.col("nearest"))
+    may_reach = (F.col("label") != F.col("first_label")) | (farthest + slack + 1e-9 >= F.col("nearest"))
     return _several(rest.where(may_reach).select("node", "bucket", "label")).select("node", "bucket")
 
 

@@ -117,3 +117,18 @@ def test_stars_join_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 105), (105, 103)], "a long, b long")
     got = {(r.a, r.b) for r in stars(edges).collect()}
     assert got == {(i, 0) for i in range(1, 41)} | {(103, 100), (105, 100)}
+
+
+def test_a_far_member_of_the_centres_group_still_links_others(spark):
+    """A chain leads from the centre to a smaller, wholly different text; only that text links the last one."""
+    tokens = [f"w{i}" for i in range(400)]
+    chain = [tokens[10 * i:10 * i + 100] for i in range(12)]
+    chain += [chain[-1][:82], chain[-1][:70]]
+    chain.append(chain[-1] + tokens[300:315])
+    met = {0, len(chain) - 2, len(chain) - 1}  # these three share a bucket
+    rows = [(i, len(c), ([i, i + 1] if i < len(chain) - 1 else []) + [1000] * (i in met)) for i, c in enumerate(chain)]
+    rows[-2] = (rows[-2][0], rows[-2][1], [rows[-2][0], 1000])
+    classes = spark.createDataFrame(rows, "node long, n long, bands array<bigint>")
+    bodies = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(chain)], "id long, text string")
+    found = near_copies.link_classes(classes, bodies, words=1, percent=80)
+    assert {(r.a, r.b) for r in found.collect()} == {(i, 0) for i in range(1, len(chain))}
