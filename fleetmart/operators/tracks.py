@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .steps import assign_segments, step_km, step_seconds, with_previous
@@ -55,16 +55,67 @@ def vehicle_trips(positions: DataFrame, gap_seconds: float = 600.0) -> DataFrame
     A silence of exactly ``gap_seconds`` stays in the trip. Per trip: first
     and last time, positions and km within the trip.
     """
-    steps = with_previous(positions, ["vehicle_id"])
-    secs = step_seconds()
-    is_start = F.col("prev_at").isNull() | (secs > F.lit(gap_seconds))
+    trips = _trips(positions, ["vehicle_id"], gap_seconds)
+    return trips.select("vehicle_id", "trip_start", "trip_end", "positions", "km")
+
+
+def _trips(positions: DataFrame, keys: list[str], gap_seconds: float, *more: Column) -> DataFrame:
+    """One row per trip of each track; ``more`` are further aggregates over a trip's positions."""
+    steps = with_previous(positions, keys)
+    is_start = F.col("prev_at").isNull() | (step_seconds() > F.lit(gap_seconds))
     steps = steps.withColumn("_is_start", is_start).withColumn("_km", step_km())
-    seg = assign_segments(steps, ["vehicle_id"], F.col("_is_start"))
-    return seg.groupBy("vehicle_id", F.col("segment_start").alias("trip_start")).agg(
+    seg = assign_segments(steps, keys, F.col("_is_start"))
+    return seg.groupBy(*keys, F.col("segment_start").alias("trip_start")).agg(
         F.max("updated_at").alias("trip_end"),
         F.count(F.lit(1)).alias("positions"),
         F.coalesce(F.sum(F.when(~F.col("_is_start"), F.col("_km"))), F.lit(0.0)).alias("km"),
-    ).select("vehicle_id", "trip_start", "trip_end", "positions", "km")
+        *more,
+    )
+
+
+def trip_flows(positions: DataFrame, gap_seconds: float = 600.0, cells_per_degree: int = 100) -> DataFrame:
+    """Trips between each pair of start and end grid cells, per organization.
+
+    A vehicle's trips are formed within each organization it reports for.
+    """
+    point = F.struct("updated_at", "lat", "lng")
+    trips = _trips(positions, ["organization_id", "vehicle_id"], gap_seconds, F.min(point).alias("first"), F.max(point).alias("last"))
+    cell = lambda c: F.floor(F.col(c) * F.lit(float(cells_per_degree))).cast("bigint")
+    minutes = (F.unix_micros("trip_end") - F.unix_micros("trip_start")) / F.lit(60_000_000.0)
+    return trips.groupBy(
+        "organization_id",
+        cell("first.lat").alias("from_cell_lat"),
+        cell("first.lng").alias("from_cell_lng"),
+        cell("last.lat").alias("to_cell_lat"),
+        cell("last.lng").alias("to_cell_lng"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.avg("km").alias("mean_km"),
+        F.avg(minutes).alias("mean_minutes"),
+    )
+
+
+def peak_vehicles_on_road(positions: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
+    """The most vehicles on the road at one instant, per organization and UTC day, and the first such instant.
+
+    Trips of one vehicle never overlap, so the running count of trip starts
+    less earlier trip ends is the number of vehicles. The window orders trip
+    bounds, not positions, and holds one organization's day.
+    """
+    trips = _trips(positions, ["organization_id", "vehicle_id"], gap_seconds)
+    days = trips.withColumn("day", F.explode(F.sequence(F.to_date("trip_start"), F.to_date("trip_end"))))
+    bounds = F.array(
+        F.struct(F.greatest("trip_start", F.col("day").cast("timestamp")).alias("at"), F.lit(0).alias("is_end"), F.lit(1).alias("change")),
+        F.struct(F.col("trip_end").alias("at"), F.lit(1).alias("is_end"), F.lit(-1).alias("change")),
+    )
+    changes = days.select("organization_id", "day", F.inline(bounds))
+    so_far = Window.partitionBy("organization_id", "day").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = changes.withColumn("vehicles", F.sum("change").over(so_far))
+    peak = F.max(F.struct("vehicles", (-F.unix_micros("at")).alias("before"))).alias("peak")
+    return counts.groupBy("organization_id", "day").agg(peak).select(
+        "organization_id", "day", F.col("peak.vehicles").alias("peak_vehicles"), F.timestamp_micros(-F.col("peak.before")).alias("peak_at")
+    )
 
 
 def latest_position(positions: DataFrame) -> DataFrame:

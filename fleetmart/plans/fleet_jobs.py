@@ -66,6 +66,16 @@ def vehicle_trips(spark: SparkSession, data_dir: str, gap_seconds: float = 600.0
     return tracks.vehicle_trips(_positions(spark, data_dir), gap_seconds)
 
 
+def trip_flows(spark: SparkSession, data_dir: str, gap_seconds: float = 600.0) -> DataFrame:
+    """Where trips lead: trips between each pair of start and end areas per organization."""
+    return tracks.trip_flows(_positions(spark, data_dir, True), gap_seconds)
+
+
+def peak_vehicles_on_road(spark: SparkSession, data_dir: str, gap_seconds: float = 600.0) -> DataFrame:
+    """The most vehicles on the road at one time, per organization and UTC day."""
+    return tracks.peak_vehicles_on_road(_positions(spark, data_dir, True), gap_seconds)
+
+
 def vehicle_latest_position(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Last known position per vehicle, upserted into a table keyed by vehicle."""
     from ..sources.snapshots import SnapshotTable

@@ -289,6 +289,46 @@ SELECT vehicle_id, min(updated_at) AS trip_start, max(updated_at) AS trip_end, c
        coalesce(sum(CASE WHEN is_start = 0 THEN {_haversine('plat', 'plng', 'lat', 'lng')} END), 0.0) AS km
 FROM g GROUP BY vehicle_id, trip"""
 
+ORGANIZATION_TRIPS_CTE = f"""osteps AS (
+  SELECT *, lag(updated_at) OVER w AS pat, lag(lat) OVER w AS plat, lag(lng) OVER w AS plng
+  FROM spos WHERE organization_id IS NOT NULL
+  WINDOW w AS (PARTITION BY organization_id, vehicle_id ORDER BY updated_at, lat, lng)
+), ostarts AS (
+  SELECT *, CASE WHEN pat IS NULL OR epoch_us(updated_at) - epoch_us(pat) > 600000000 THEN 1 ELSE 0 END AS is_start
+  FROM osteps
+), onumbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY organization_id, vehicle_id ORDER BY updated_at, lat, lng
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip
+  FROM ostarts
+), otrips AS (
+  SELECT organization_id, vehicle_id, min(updated_at) AS trip_start, max(updated_at) AS trip_end,
+         min(row(updated_at, lat, lng)) AS a, max(row(updated_at, lat, lng)) AS b,
+         coalesce(sum(CASE WHEN is_start = 0 THEN {_haversine('plat', 'plng', 'lat', 'lng')} END), 0.0) AS km
+  FROM onumbered GROUP BY organization_id, vehicle_id, trip
+)"""
+
+TRIP_FLOWS_SQL = _with(RAW_CTE, STAGED_CTE, STAGED_POSITIONS_CTE, ORGANIZATION_TRIPS_CTE) + """SELECT organization_id,
+  CAST(floor(a[2] * 100.0) AS BIGINT) AS from_cell_lat, CAST(floor(a[3] * 100.0) AS BIGINT) AS from_cell_lng,
+  CAST(floor(b[2] * 100.0) AS BIGINT) AS to_cell_lat, CAST(floor(b[3] * 100.0) AS BIGINT) AS to_cell_lng,
+  count(*) AS trips, count(DISTINCT vehicle_id) AS vehicles, avg(km) AS mean_km,
+  avg((epoch_us(trip_end) - epoch_us(trip_start)) / 60000000.0) AS mean_minutes
+FROM otrips GROUP BY 1, 2, 3, 4, 5"""
+
+PEAK_VEHICLES_ON_ROAD_SQL = _with(RAW_CTE, STAGED_CTE, STAGED_POSITIONS_CTE, ORGANIZATION_TRIPS_CTE) + """, touched AS (
+  SELECT *, CAST(unnest(generate_series(date_trunc('day', trip_start)::TIMESTAMP, trip_end, INTERVAL 1 DAY)) AS DATE) AS "day"
+  FROM otrips
+), moments AS (
+  SELECT DISTINCT organization_id, "day", greatest(trip_start, CAST("day" AS TIMESTAMP)) AS moment FROM touched
+), counted AS (
+  SELECT m.organization_id, m."day", m.moment, count(DISTINCT t.vehicle_id) AS vehicles
+  FROM moments m JOIN touched t ON t.organization_id = m.organization_id AND t."day" = m."day"
+   AND m.moment BETWEEN t.trip_start AND t.trip_end
+  GROUP BY 1, 2, 3
+)
+SELECT organization_id, "day", vehicles AS peak_vehicles, moment AS peak_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY organization_id, "day" ORDER BY vehicles DESC, moment) AS rn FROM counted
+) WHERE rn = 1"""
+
 VEHICLE_LATEST_POSITION_SQL = _with(RAW_CTE, STAGED_CTE, STAGED_POSITIONS_CTE) + """SELECT vehicle_id,
   organization_id, updated_at, lat, lng FROM (
   SELECT *, row_number() OVER (PARTITION BY vehicle_id
