@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import parse_timestamp
+from ..functions.timestamps import parse_timestamp, seconds_between
 from ..session import run_folder, use_utc
 from ..sources.tables import parquet_roundtrip
 from .model import raw_from_events, read_input
@@ -108,3 +108,23 @@ def late_event_report(spark: SparkSession, data_dir: str, late_seconds: int = 36
         F.floor(F.max("_delay")).cast("bigint").alias("max_delay_seconds"),
     )
     return agg.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+def landing_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Per UTC hour of landing: events, and the approximate median and 90th percentile of their delay in seconds.
+
+    A file lands when its key was first copied. The delay is negative when a
+    device clock ran ahead. Each quantile is one of the hour's delays, at most
+    ``events / accuracy`` ranks from its place; its sketch is merged across
+    tasks, so a busy hour needs no task of its own.
+    """
+    use_utc(spark)
+    landed = read_input(spark, data_dir, "landed_files").groupBy(F.col("key").alias("source_key")).agg(F.min("landed_at").alias("landed_at"))
+    events = read_input(spark, data_dir, "fleet_events").where(F.col("at").isNotNull())
+    events = events.select("source_key", parse_timestamp("at").alias("_at"))
+    delay = seconds_between(F.col("landed_at"), F.col("_at"))
+    hours = events.join(landed, "source_key").groupBy(F.date_trunc("hour", "landed_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile_approx(delay, [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return hours.select("hour_start", "events", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"))

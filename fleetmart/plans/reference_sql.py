@@ -493,6 +493,14 @@ SELECT CAST(at_ts AS DATE) AS "day", count(*) AS "rows", count(*) FILTER (WHERE
        count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share
 FROM d GROUP BY 1"""
 
+#: Every delay of each landing hour in ascending order; the job's quantiles are drawn from these.
+LANDING_DELAYS_SQL = f"""WITH landed AS (
+  SELECT key, min(timezone('UTC', landed_at)) AS landed_at FROM landed_files GROUP BY key
+)
+SELECT date_trunc('hour', landed_at) AS hour_start,
+       list((epoch_us(landed_at) - epoch_us({_ts('e."at"')})) / 1000000.0 ORDER BY epoch_us(landed_at) - epoch_us({_ts('e."at"')})) AS delays
+FROM fleet_events e JOIN landed ON e.source_key = landed.key WHERE e."at" IS NOT NULL GROUP BY 1"""
+
 LIST_SOURCE_FILES_SQL = """SELECT key, timezone('UTC', modified_at) AS modified_at, size
 FROM source_files WHERE suffix(key, '.json')"""
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from support import sf_dir
-from fleetmart.plans import fleet_jobs, period_jobs, warehouse_jobs
+from support import duck_for, sf_dir
+from fleetmart.plans import fleet_jobs, period_jobs, raw_jobs, reference_sql, warehouse_jobs
 from fleetmart.plans.model import Warehouse
 
 
@@ -110,3 +111,18 @@ def test_position_windows_never_span_a_whole_track(spark):
                 assert any(x.startswith("_bucket") for x in partition), spec
                 checked += 1
     assert checked >= 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_lag_quantiles_are_delays_near_their_rank(spark, folder):
+    data = sf_dir(folder)
+    found = {r.hour_start: r for r in raw_jobs.landing_lag_quantiles(spark, data).collect()}
+    delays = duck_for(data).sql(reference_sql.LANDING_DELAYS_SQL).fetchall()
+    assert len(delays) == len(found) > 0
+    for hour, seconds in delays:
+        r, n = found[hour], len(seconds)
+        assert r.events == n
+        for value, q in ((r.p50_seconds, 0.5), (r.p90_seconds, 0.9)):
+            low, high = bisect.bisect_left(seconds, value) + 1, bisect.bisect_right(seconds, value)
+            rank = math.ceil(q * n)
+            assert low <= high and low - 0.01 * n <= rank <= high + 0.01 * n
