@@ -26,12 +26,6 @@ def timestamp_key_text(col: Column | str) -> Column:
     return F.date_format(c, KEY_TIMESTAMP_FORMAT)
 
 
-def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since the epoch (for bucketing and durations)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.unix_micros(c)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
