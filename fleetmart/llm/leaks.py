@@ -3,11 +3,11 @@
 Words are brought to a template first: numbers, units behind a number and names
 become typed placeholders, every other word its lower-case form without
 punctuation. A document window of eight template words that equals a window of a
-benchmark text is a hint. Hints are joined by their hash; those of one document
-and one benchmark text that lie in step are one passage. In a passage the same
-benchmark value must stand for the same document value everywhere, as it does in
-a question whose parameters were exchanged, and the passage must cover half of
-the benchmark text.
+benchmark text is a hint. Hints are joined by their hash. Those of one document
+and one benchmark text that lie in step, or nearly so, as words were put in or
+left out, are one passage. In a passage the same benchmark value stands for the
+same document value, as it does in a question whose parameters were exchanged.
+The passage must cover half of the benchmark text.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ WINDOW = 8
 #: Least share of a benchmark text's words that a passage covers.
 COVERED = 0.5
 
+#: Length of the stretches that long documents are searched in, in lengths of the benchmark text; over 2.
+STRETCH = 8
+
 #: Bits of the filter that tells a document window may be a benchmark window (2 MB, whatever the benchmark's size).
 FILTER_BITS = 1 << 24
 
@@ -39,13 +42,14 @@ dollar dollars euro euros cent cents percent mph kmh watt watts volt volts degre
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _KINDS = np.uint64(3)
 _ENDS = np.uint64(4)
+_MARK = np.uint64(8)
 _SLOTS = {_NUMBER: 0x9D8A7F1C35B1E000, _UNIT: 0x7C1D20B95A3F4000, _NAME: 0x53E0A94B17C88000}
 _NUMERIC = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?$")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 class _Words(dict):
-    """Word -> hash of its plain form; the low bits hold its kind and whether it ends a sentence."""
+    """Word -> hash of its plain form; the low bits hold its kind, whether it ends a sentence and whether it is a mark without letter or digit."""
 
     KEPT = 600_000
 
@@ -53,7 +57,7 @@ class _Words(dict):
         plain = _EDGES.sub("", word)
         number = _NUMERIC.match(word.rstrip(".,;:!?)"))
         kind = _NUMBER if number else _UNIT if plain.lower() in UNITS else _NAME if plain[:1].isupper() and plain[1:].islower() else _LITERAL
-        code = xxhash.xxh3_64_intdigest(plain.lower() or word) & ~7 | kind | 4 * (word[-1] in ".!?:")
+        code = xxhash.xxh3_64_intdigest(plain.lower()) & ~15 | kind | 4 * (word[-1] in ".!?:") | 8 * (not plain)
         if len(self) >= self.KEPT:
             self.clear()
         self[word] = code
@@ -64,16 +68,19 @@ def template(text: str, known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Per word: its template code, its kind (0 for literal words) and its own hash.
 
     A capitalised word is a name unless a sentence or line starts with it, and a
-    unit is one only behind a number.
+    unit is one only behind a number. Marks without letter or digit are no words.
     """
     found = text.replace("\n", ".\n").split() if "\n" in text else text.split()
     raw = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
+    ended = np.cumsum(raw & _ENDS)
+    at = np.flatnonzero((raw & _MARK) == 0)
+    ended, raw = (ended - (raw & _ENDS))[at], raw[at]
     kind = (raw & _KINDS).astype(np.int8)
-    before = np.empty_like(raw)
-    before[:1], before[1:] = _ENDS, raw[:-1]
-    kind[(kind == _NAME) & ((before & _ENDS) > 0)] = _LITERAL
-    kind[(kind == _UNIT) & ((before & _KINDS) != _NUMBER)] = _LITERAL
-    own = raw & ~np.uint64(7)
+    starts, counted = np.ones(len(at), bool), np.zeros(len(at), bool)
+    starts[1:], counted[1:] = ended[1:] > ended[:-1], kind[:-1] == _NUMBER
+    kind[(kind == _NAME) & starts] = _LITERAL
+    kind[(kind == _UNIT) & ~counted] = _LITERAL
+    own = raw & ~np.uint64(15)
     code = own.copy()
     for slot, value in _SLOTS.items():
         code[kind == slot] = np.uint64(value)
@@ -134,16 +141,39 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
-def _consistent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Share of the benchmark text that each passage covers; 0 where a value changes its meaning."""
-    for batch in batches:
-        shares = []
-        for hints, words in zip(batch.column("hints").to_pylist(), batch.column("words").to_pylist()):
-            meaning: dict[int, int] = {}
-            same = all(meaning.setdefault(theirs, ours) == ours for h in hints for theirs, ours in zip(h["item_slots"], h["slots"]) if theirs)
-            covered = {h["item_place"] + k for h in hints for k in range(WINDOW)}
-            shares.append(len(covered) / words if same else 0.0)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item"), pa.array(shares, pa.float64())], ["id", "item", "covered"])
+def _places(hints: list[tuple]) -> set[int]:
+    return {place + k for place in {h[0] for h in hints} for k in range(WINDOW)}
+
+
+def _best_passage(hints: list[dict], words: int, least: float) -> float:
+    """Share of the benchmark text that the best passage covers, 0 when none can cover ``least``.
+
+    Every step is tried with those at most the benchmark text's length away; its
+    own windows say first what a value stands for.
+    """
+    steps: dict[int, list[tuple]] = {}
+    for h in hints:
+        pairs = [(theirs, ours) for theirs, ours in zip(h["item_slots"], h["slots"]) if theirs]
+        steps.setdefault(h["step"], []).append((h["item_place"], pairs))
+    best = 0
+    if len(_places([h for own in steps.values() for h in own])) < least * words:
+        return 0.0
+    for step, own in steps.items():
+        meaning = dict(pairs := {pair for h in own for pair in h[1]})
+        if len(meaning) < len(pairs):
+            continue
+        near = [h for other, theirs in steps.items() if abs(other - step) <= words for h in theirs]
+        if len(_places(near)) > best:
+            best = max(best, len(_places([h for h in near if all(meaning.setdefault(theirs, ours) == ours for theirs, ours in h[1])])))
+    return best / words
+
+
+def _best_passages(least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = [_best_passage(hints, words, least) for hints, words in zip(batch.column("hints").to_pylist(), batch.column("words").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item"), pa.array(shares, pa.float64())], ["id", "item", "covered"])
+    return run
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", covered: float = COVERED) -> DataFrame:
@@ -161,8 +191,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     hints = map_batches(bodies, _hints(bits), HINTS).drop("words")
     windows = windows.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
     met = hints.join(windows, "hash").withColumn("step", F.col("place") - F.col("item_place"))
-    passages = met.groupBy("id", "item", "step", "words").agg(F.collect_set(F.struct("item_place", "slots", "item_slots")).alias("hints"))
-    found = map_batches(passages.select("id", "item", "words", "hints"), _consistent, "id long, item long, covered double")
+    # A long document is dealt out in stretches; those that meet share the hints either may need.
+    stretch = F.explode(F.array_distinct(F.array(*[F.expr(f"floor((step {sign} words) / ({STRETCH} * words))") for sign in "-+"])))
+    near = met.select("id", "item", "words", "step", "item_place", "slots", "item_slots", stretch.alias("stretch"))
+    near = near.groupBy("id", "item", "words", "stretch").agg(F.collect_set(F.struct("step", "item_place", "slots", "item_slots")).alias("hints"))
+    found = map_batches(near.select("id", "item", "words", "hints"), _best_passages(covered), "id long, item long, covered double")
     found = found.where(F.col("covered") >= covered).groupBy("id", "item").agg(F.max("covered").alias("covered"))
     return found.select(F.col("id").alias(key), F.col("item").alias(item), "covered")
 

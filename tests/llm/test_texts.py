@@ -127,6 +127,14 @@ def test_leaks_are_found_with_other_values(corpus, odd, spark):
     assert leaks.find_leaks(corpus([]), benchmark).count() == 0 and leaks.find_leaks(corpus(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_whatever_the_layout_and_added_words(corpus, spark):
+    plain = words(random.Random(12), 30).lower().split()
+    benchmark = spark.createDataFrame([(1, " ".join(plain))], "item_id long, text string")
+    lines = [" ".join(plain[k:k + 10]) for k in (0, 10, 20)]
+    rows = [(1, "\r\n".join(lines), "s", "en"), (2, " \n".join(lines), "s", "en"), (3, "\n\n".join(lines), "s", "en"), (4, " indeed ".join(lines), "s", "en"), (5, " ".join(plain[:9] + plain[14:15]), "s", "en")]
+    assert {r.doc_id: r.covered for r in leaks.find_leaks(corpus(rows), benchmark).collect()} == {1: 1.0, 2: 1.0, 3: 1.0, 4: 1.0}
+
+
 def test_license_phrases_and_reworded_notices(corpus, odd):
     rows = [
         (1, "Under the MIT License. mit\nlicense!", "s", "en"), (2, "see the permit license", "s", "en"),
