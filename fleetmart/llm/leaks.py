@@ -6,13 +6,15 @@ punctuation. A document window of eight template words that equals a window of a
 benchmark text is a hint. Hints are joined by their hash. Those of one document
 and one benchmark text that lie in step, or nearly so, as words were put in or
 left out, are one passage. In a passage the same benchmark value stands for the
-same document value, as it does in a question whose parameters were exchanged.
+same document value, as it does in a question whose parameters were exchanged;
+windows that contradict this count only when they are word for word the same.
 The passage must cover half of the benchmark text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,6 +143,12 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def _meaning(hints: list[tuple]) -> dict[int, int]:
+    """Benchmark value -> the document value that stands for it in most windows."""
+    votes = Counter(pair for _, pairs, _ in hints for pair in pairs)
+    return dict(sorted(votes, key=lambda pair: (votes[pair], pair)))
+
+
 def _places(hints: list[tuple]) -> set[int]:
     return {place + k for place in {h[0] for h in hints} for k in range(WINDOW)}
 
@@ -154,17 +162,15 @@ def _best_passage(hints: list[dict], words: int, least: float) -> float:
     steps: dict[int, list[tuple]] = {}
     for h in hints:
         pairs = [(theirs, ours) for theirs, ours in zip(h["item_slots"], h["slots"]) if theirs]
-        steps.setdefault(h["step"], []).append((h["item_place"], pairs))
+        steps.setdefault(h["step"], []).append((h["item_place"], pairs, h["slots"] == h["item_slots"]))
     best = 0
     if len(_places([h for own in steps.values() for h in own])) < least * words:
         return 0.0
     for step, own in steps.items():
-        meaning = dict(pairs := {pair for h in own for pair in h[1]})
-        if len(meaning) < len(pairs):
-            continue
         near = [h for other, theirs in steps.items() if abs(other - step) <= words for h in theirs]
         if len(_places(near)) > best:
-            best = max(best, len(_places([h for h in near if all(meaning.setdefault(theirs, ours) == ours for theirs, ours in h[1])])))
+            meaning = _meaning(near) | _meaning(own)
+            best = max(best, len(_places([h for h in near if h[2] or all(meaning[theirs] == ours for theirs, ours in h[1])])))
     return best / words
 
 

@@ -121,9 +121,9 @@ def test_leaks_are_found_with_other_values(corpus, odd, spark):
     mixed = QUESTION.replace("12", "75", 1)
     rows = [(1, f"{around}. {QUESTION} {around}", "s", "en"), (2, f"{around}\n{changed}\n{around}", "s", "en"), (3, f"{around}. {mixed} {around}", "s", "en"), (4, around, "s", "en")] + odd
     found = leaks.find_leaks(corpus(rows), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
     left = leaks.drop_leaked(corpus(rows), found)
-    assert left.columns == corpus([]).columns and left.count() == len(rows) - 2
+    assert left.columns == corpus([]).columns and left.count() == len(rows) - 3
     assert leaks.find_leaks(corpus([]), benchmark).count() == 0 and leaks.find_leaks(corpus(rows), benchmark.limit(0)).count() == 0
 
 
@@ -135,6 +135,18 @@ def test_leaks_are_found_whatever_the_layout_and_added_words(corpus, spark):
     assert {r.doc_id: r.covered for r in leaks.find_leaks(corpus(rows), benchmark).collect()} == {1: 1.0, 2: 1.0, 3: 1.0, 4: 1.0}
 
 
+def test_one_changed_value_does_not_hide_a_leak(corpus, spark):
+    story = "Tom has a red kite and flies it over the old harbour each day until Tom goes home to eat soup with bread"
+    fruit = "we put 3 apples and then some more of the ripe yellow pears in a bowl which can hold 3 pears at the most"
+    sums = "add 3 to 3 then 3 by 3 and 3 or 3 then 3 with 3 and 3"
+    benchmark = spark.createDataFrame([(1, story), (2, fruit), (3, sums)], "item_id long, text string")
+    unlike = sums
+    for k in range(9):
+        unlike = unlike.replace(" 3", f" {40 + k}", 1)
+    rows = [(1, story.replace("until Tom", "until Tim"), "s", "en"), (2, fruit.replace("3", "4", 1).replace("3", "5"), "s", "en"), (3, unlike, "s", "en"), (4, sums.replace("3", "8"), "s", "en")]
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(corpus(rows), benchmark).collect()} == {(1, 1), (2, 2), (4, 3)}
+
+
 def test_license_phrases_and_reworded_notices(corpus, odd):
     rows = [
         (1, "Under the MIT License. mit\nlicense!", "s", "en"), (2, "see the permit license", "s", "en"),
