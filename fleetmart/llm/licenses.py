@@ -1,20 +1,21 @@
 """License notices in documents.
 
 Two ways meet. Fixed phrases are found word for word. Reworded or shortened
-notices are found by their word sets: a block of text (a line, or four lines in
-a row, as notices are often wrapped) matches a template when it holds a given share of the template's
-distinct words. The words are ordered by how many documents of the whole corpus
-hold them, rarest first. A block that reaches the share must hold one of a
-template's first few words (prefix filter), must have enough distinct words
-(length filter), and the place of the first common word must leave enough
-template words behind it (position filter); only then are the sets compared. The
-filters drop no match.
+notices are found by their word sets: a block of text (so many words in a row,
+whatever the line breaks) matches a template when it holds a given share of the
+template's distinct words. The
+words are ordered by how many documents of the whole corpus hold them, rarest
+first. A block that reaches the share must hold one of a template's first few
+words (prefix filter), must have enough distinct words (length filter), and the
+place of the first common word must leave enough template words behind it
+(position filter); only then are the sets compared. The filters drop no match.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
@@ -46,11 +47,11 @@ TEMPLATES = {
 #: Least share of a template's distinct words in a block.
 CONTAINMENT = 0.8
 
-#: ASCII letters to lower case; ASCII characters other than letters and digits separate words, but line ends stay.
-_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 or c == 10 else 32 for c in range(256))
+#: ASCII letters to lower case; ASCII characters other than letters and digits separate words.
+_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
-#: Lines in a row that are also looked at together.
-WRAPPED_LINES = 4
+#: Words of a block, in lengths of the template.
+BLOCK = 2
 
 
 def _places(joined: bytes, phrase: bytes) -> list[int]:
@@ -62,32 +63,66 @@ def _places(joined: bytes, phrase: bytes) -> list[int]:
     return found
 
 
+@dataclass(frozen=True)
+class Template:
+    """``words`` are distinct, rarest first; a block must hold ``need`` of them."""
+
+    words: list[bytes]
+    whole: frozenset[bytes]
+    need: int
+    block: int
+
+
 class TemplateIndex:
     """Templates by their rarest words."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], share: float):
-        self.rank = {w: k for k, w in enumerate(sorted({w for t in templates.values() for w in t.encode().split()}, key=lambda w: (frequency.get(w, 0), w)))}
-        self.by_prefix: dict[bytes, list[tuple]] = {}
+        self.templates: dict[str, Template] = {}
+        self.by_prefix: dict[bytes, list[str]] = {}
         for label, text in templates.items():
-            words = sorted(set(text.encode().split()), key=self.rank.__getitem__)
+            words = sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w))
             need = ceil(share * len(words) - 1e-9)
+            self.templates[label] = Template(words, frozenset(words), need, BLOCK * len(text.split()))
             for word in words[:len(words) - need + 1]:
-                self.by_prefix.setdefault(word, []).append((label, words, frozenset(words), need))
+                self.by_prefix.setdefault(word, []).append(label)
         self.prefixes = frozenset(self.by_prefix)
 
-    def match(self, block: list[bytes]) -> dict[str, float]:
-        """Label -> share of its words in ``block``, for shares that reach the threshold."""
-        if self.prefixes.isdisjoint(block):
+    def match(self, text: list[bytes]) -> dict[str, float]:
+        """Label -> share of its words in the text's best block, for shares that reach the threshold."""
+        if self.prefixes.isdisjoint(text):
             return {}
-        held, found = set(block), {}
-        for word in sorted(self.prefixes & held, key=self.rank.__getitem__):
-            for label, words, whole, need in self.by_prefix[word]:
-                if label in found or len(held) < need:
-                    continue
-                first = next(k for k, w in enumerate(words) if w in held)
-                if len(words) - first >= need and (common := len(whole & held)) >= need:
-                    found[label] = common / len(words)
-        return found
+        near: dict[str, list[list[int]]] = {}  # label -> stretches of all blocks around its prefix words
+        for k, word in enumerate(text):
+            for label in self.by_prefix.get(word, ()):
+                start, end = max(0, k - self.templates[label].block + 1), k + self.templates[label].block
+                stretches = near.setdefault(label, [])
+                if stretches and start <= stretches[-1][1]:
+                    stretches[-1][1] = end
+                else:
+                    stretches.append([start, end])
+        best = {label: max(_best_block(text[start:end], self.templates[label]) for start, end in stretches) for label, stretches in near.items()}
+        return {label: part for label, part in best.items() if part}
+
+
+def _best_block(stretch: list[bytes], template: Template) -> float:
+    """Largest share of the template's words in a block of the stretch, 0 when none matches."""
+    held = set(stretch)
+    if len(held) < template.need:
+        return 0.0
+    first = next(k for k, w in enumerate(template.words) if w in held)
+    if len(template.words) - first < template.need or len(template.whole & held) < template.need:
+        return 0.0
+    best, inside = 0, Counter()
+    for k, word in enumerate(stretch):
+        if word in template.whole:
+            inside[word] += 1
+        if k >= template.block and (gone := stretch[k - template.block]) in template.whole:
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+        if len(inside) > best:
+            best = len(inside)
+    return best / len(template.words) if best >= template.need else 0.0
 
 
 def word_frequencies(docs: DataFrame, templates: dict[str, str], text: str = "text") -> dict[bytes, int]:
@@ -123,18 +158,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
         for batch in batches:
             found = []
             for t in texts(batch):
-                data = t.encode().translate(_WORDS)
-                words = data.split()
+                words = t.encode().translate(_WORDS).split()
                 joined = b" " + b" ".join(words) + b" "
                 places = {p: _places(joined, p) for p in wanted if p in joined}
                 base = {wanted[p] for p, at in places.items() if at}
-                matches: dict[str, float] = {}
-                if not index.prefixes.isdisjoint(words):
-                    lines = [line.split() for line in data.split(b"\n")]
-                    runs = [sum(lines[k:k + WRAPPED_LINES], []) for k in range(len(lines) - 1)]
-                    for block in lines + runs:
-                        for label, part in index.match(block).items():
-                            matches[label] = max(part, matches.get(label, 0.0))
+                matches = index.match(words)
                 score = 1.0 if base else max(matches.values(), default=0.0)
                 found.append((len(words), sorted(k for at in places.values() for k in at), sorted(base), sorted(base | set(matches)), score))
             columns = list(zip(*found)) or [[]] * 5

@@ -161,6 +161,13 @@ def test_license_phrases_and_reworded_notices(corpus, odd):
     assert licenses.scan_licenses(corpus([])).count() == 0
 
 
+def test_license_notices_are_found_whatever_the_line_breaks(corpus):
+    around = words(random.Random(13), 50)
+    rows = [(k, f"{around}\n" + licenses.TEMPLATES[label].replace(" ", gap) + f"\n{around}", label, "en") for k, (label, gap) in enumerate((label, gap) for label in ("bsd", "isc", "mpl", "mit") for gap in (" ", "\n", "\n\n"))]
+    got = licenses.scan_licenses(corpus(rows)).select("row.source", "labels", "score").collect()
+    assert len(got) == 12 and all(r.labels == [r.source] and r.score == 1 for r in got)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Shop</title><script>var a="<p>no</p>";</script></head><body>
 <header><h2>Our site</h2></header><nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>
 <div class="cookie-notice"><p>We use cookies. They help us a lot. Please accept them all now.</p></div>
