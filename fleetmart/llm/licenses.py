@@ -3,7 +3,7 @@
 Two ways meet. Fixed phrases are found word for word. Reworded or shortened
 notices are found by their word sets: a block of text (so many words in a row,
 whatever the line breaks) matches a template when it holds a given share of the
-template's distinct words. The
+template's distinct words, and those that tell the license from others. The
 words are ordered by how many documents of the whole corpus hold them, rarest
 first. A block that reaches the share must hold one of a template's first few
 words (prefix filter), must have enough distinct words (length filter), and the
@@ -44,6 +44,9 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 
+#: Label -> words that a block must hold whatever its share, as without them it may be another license's notice.
+TELLING = {"apache": "apache", "cc-by": "attribution", "cc-by-nc": "nc", "gpl": "general", "mpl": "mozilla"}
+
 #: Least share of a template's distinct words in a block.
 CONTAINMENT = 0.8
 
@@ -65,10 +68,11 @@ def _places(joined: bytes, phrase: bytes) -> list[int]:
 
 @dataclass(frozen=True)
 class Template:
-    """``words`` are distinct, rarest first; a block must hold ``need`` of them."""
+    """``words`` are distinct, rarest first; a block must hold ``need`` of them and all of ``telling``."""
 
     words: list[bytes]
     whole: frozenset[bytes]
+    telling: frozenset[bytes]
     need: int
     block: int
 
@@ -76,13 +80,13 @@ class Template:
 class TemplateIndex:
     """Templates by their rarest words."""
 
-    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], share: float):
+    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], share: float, telling: dict[str, str]):
         self.templates: dict[str, Template] = {}
         self.by_prefix: dict[bytes, list[str]] = {}
         for label, text in templates.items():
             words = sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w))
             need = ceil(share * len(words) - 1e-9)
-            self.templates[label] = Template(words, frozenset(words), need, BLOCK * len(text.split()))
+            self.templates[label] = Template(words, frozenset(words), frozenset(words).intersection(telling.get(label, "").encode().split()), need, BLOCK * len(text.split()))
             for word in words[:len(words) - need + 1]:
                 self.by_prefix.setdefault(word, []).append(label)
         self.prefixes = frozenset(self.by_prefix)
@@ -107,7 +111,7 @@ class TemplateIndex:
 def _best_block(stretch: list[bytes], template: Template) -> float:
     """Largest share of the template's words in a block of the stretch, 0 when none matches."""
     held = set(stretch)
-    if len(held) < template.need:
+    if len(held) < template.need or not template.telling <= held:
         return 0.0
     first = next(k for k, w in enumerate(template.words) if w in held)
     if len(template.words) - first < template.need or len(template.whole & held) < template.need:
@@ -120,7 +124,7 @@ def _best_block(stretch: list[bytes], template: Template) -> float:
             inside[gone] -= 1
             if not inside[gone]:
                 del inside[gone]
-        if len(inside) > best:
+        if len(inside) > best and template.telling <= inside.keys():
             best = len(inside)
     return best / len(template.words) if best >= template.need else 0.0
 
@@ -141,7 +145,7 @@ def word_frequencies(docs: DataFrame, templates: dict[str, str], text: str = "te
     return {bytes(r.word): r.docs for r in rows.collect()}
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, share: float = CONTAINMENT) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, share: float = CONTAINMENT, telling: dict[str, str] = TELLING) -> DataFrame:
     """Find license notices in every whole text; returns a struct ``row`` (the caller's columns) beside the findings.
 
     Columns: ``n_words``; ``places`` (word numbers at which a phrase starts,
@@ -151,7 +155,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     are runs of ASCII letters and digits and of all other characters beyond
     ASCII. Null and empty texts have no words and no findings.
     """
-    index = TemplateIndex(templates, word_frequencies(docs, templates, text), share)
+    index = TemplateIndex(templates, word_frequencies(docs, templates, text), share, telling)
     wanted = {p.encode(): label for p, label in phrases.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

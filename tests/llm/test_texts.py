@@ -161,6 +161,15 @@ def test_license_phrases_and_reworded_notices(corpus, odd):
     assert licenses.scan_licenses(corpus([])).count() == 0
 
 
+def test_license_names_tell_notices_apart(corpus):
+    rows = [
+        (1, "Text licensed under CC BY 4.0", "s", "en"), (2, "Text licensed under CC BY-NC 4.0", "s", "en"),
+        (3, "This Source Code Form is subject to the terms of the Eclipse Public License", "s", "en"),
+    ]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(corpus(rows)).select("row.doc_id", "labels").collect()}
+    assert got == {1: ["cc-by"], 2: ["cc-by", "cc-by-nc"], 3: []}
+
+
 def test_license_notices_are_found_whatever_the_line_breaks(corpus):
     around = words(random.Random(13), 50)
     rows = [(k, f"{around}\n" + licenses.TEMPLATES[label].replace(" ", gap) + f"\n{around}", label, "en") for k, (label, gap) in enumerate((label, gap) for label in ("bsd", "isc", "mpl", "mit") for gap in (" ", "\n", "\n\n"))]
