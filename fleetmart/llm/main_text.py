@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,14 +23,21 @@ from pyspark.sql import DataFrame
 
 from fleetmart.llm.common import map_batches, packed, row_and, texts
 
-#: Elements whose text is never shown as text, or belongs to a form's controls.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas video audio select textarea button datalist".split())
+#: Elements whose text is never shown as text, or belongs to a form's controls. A head has no text besides theirs.
+HIDDEN = frozenset("script style noscript template title svg math iframe object canvas video audio select textarea button datalist".split())
 
 #: Elements that hold blocks, and those that start a block without holding others.
 CONTAINERS = frozenset("html body div article main section nav header footer aside form ul ol dl table thead tbody tfoot tr figure blockquote details fieldset menu dialog".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption pre hr address legend summary option".split())
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 
+#: Elements that may lack an end tag -> elements whose start ends them. The end of an element around them does so too.
+_ROWS = frozenset("tr thead tbody tfoot".split())
+ENDED_BY = {
+    "p": BLOCKS, "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "option": frozenset({"option"}),
+    "td": _ROWS | {"td", "th"}, "th": _ROWS | {"td", "th"}, "tr": _ROWS, "caption": _ROWS, "thead": _ROWS - {"tr"}, "tbody": _ROWS - {"tr"}, "tfoot": _ROWS - {"tr"},
+}
+
 #: What the tag of an enclosing element says about content (positive) or boilerplate.
 TAG_EVIDENCE = {
     "article": 4.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "menu": -8.0, "dialog": -8.0, "header": -8.0,
@@ -46,6 +53,7 @@ CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article\w*|content|post|entry|story|
 NEXT, KIN = 0.6, 0.4
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z])[^>]*\Z|[^<]+|<", re.S)
+_BLOCK_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style)(?=[\s/>]).*?(?:</(?:script|style)|\Z)|<(/?)(" + "|".join(sorted(BLOCKS - VOID, key=len, reverse=True)) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _CONCEALED = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -77,6 +85,7 @@ def read_nodes(page: str) -> list[Node]:
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # containers: tag, number, evidence with that of those around
     parts: list[str] = []
     numbered = linked = links = 0
+    ends: dict[str, dict[int, int]] = {}
 
     def close_block() -> None:
         nonlocal linked
@@ -102,7 +111,7 @@ def read_nodes(page: str) -> list[Node]:
             continue
         tag, closing = tag.lower(), bool(m[1])
         if not closing and tag not in VOID and (tag in HIDDEN or m[3] and _CONCEALED.search(m[3])) and not m[3].endswith("/"):
-            at = _after(page, tag, at)
+            at = _after(page, tag, m.start(), at, ends)
             if tag in BLOCKS:
                 close_block()
             continue
@@ -124,14 +133,60 @@ def read_nodes(page: str) -> list[Node]:
     return nodes
 
 
-def _after(page: str, tag: str, at: int) -> int:
-    """The place behind the element's end; elements of the same name may be nested, but not in raw text."""
-    depth = 1
-    for m in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
-        depth += -1 if m[1] else tag not in ("script", "style")
-        if not depth:
-            return m.end()
-    return len(page)
+def _after(page: str, tag: str, start: int, at: int, ends: dict[str, dict[int, int]]) -> int:
+    """The place behind the hidden element whose tag is at ``start`` to ``at``; only behind the tag when the element has no end.
+
+    ``ends`` keeps what is known of the page. A script or style without an end goes on to the page's end.
+    """
+    if tag in ("script", "style"):
+        m = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(page, at)
+        return m.end() if m else len(page)
+    kind = "" if tag in ENDED_BY else tag
+    if kind not in ends:
+        ends[kind] = _ends(page, tag) if kind else _implied_ends(page)
+    return ends[kind].get(start, at)
+
+
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Start of each element of this name -> the place behind its end tag; such elements may be nested."""
+    found, opened = {}, []
+    for m in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", re.I).finditer(page):
+        if not m[1]:
+            opened.append(m.start())
+        elif opened:
+            found[opened.pop()] = m.end()
+    return found
+
+
+def _implied_ends(page: str) -> dict[int, int]:
+    """Start of each element that may lack an end tag -> the place behind its end, written or implied."""
+    found: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    held: Counter = Counter()
+
+    def close(end: int) -> str:
+        tag, start = opened.pop()
+        held[tag] -= 1
+        if tag in ENDED_BY:
+            found[start] = end
+        return tag
+
+    for m in _BLOCK_TAG.finditer(page):
+        if m[2] is None:
+            continue
+        tag = m[2].lower()
+        if not m[1]:
+            while opened and tag in ENDED_BY.get(opened[-1][0], ()):
+                close(m.start())
+            opened.append((tag, m.start()))
+            held[tag] += 1
+        elif held[tag]:
+            while opened[-1][0] != tag:
+                close(m.start())
+            close(m.end())
+    while opened:
+        close(len(page))
+    return found
 
 
 def _price(node: Node) -> float:

@@ -194,6 +194,17 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert got[2] == got[3] == got[5] == "" and got[4].endswith("Short. cut &am")
 
 
+def test_main_text_outlives_missing_end_tags():
+    long = "A long sentence about nothing much, told at length. " * 9
+    body = f"<article><p>{long}</article>"
+    for page in (
+        f"<head><title>T</title><body>{body}", f"<head><title>T<body>{body}", f"<body><p hidden>gone{body}", f"<body><article><p hidden>gone<p>{long}</article>",
+        f"<body><div><p hidden>gone</div>{body}", f"<body><article><ul><li hidden>gone<ul><li>gone</ul><li>{long}</ul></article>", f"<body><article><span hidden></span><p>{long}</article><script>gone",
+    ):
+        assert main_text.main_text(page).removeprefix("T ") == long.strip(), page
+    assert main_text.main_text(f"<body><div hidden>{body}").endswith(long.strip())
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(11)
     for _ in range(60):
