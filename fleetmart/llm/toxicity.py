@@ -116,7 +116,9 @@ def _choose_terms(held: list[set[str]], weights: dict[str, float], least: int) -
 
     Of equals a whole word is taken first, then the longest term. Sure words half
     as frequent as the rarest term of the cover are terms too, though others
-    explain their documents.
+    explain their documents; so are words as frequent behind a stem, sure or not,
+    as a short stem allows no misspelling. Rarer inflections are not: too many
+    ordinary words look like them.
     """
     terms, left = [], [h for h in held if h]
     everywhere = Counter(t for h in left for t in h)
@@ -129,7 +131,7 @@ def _choose_terms(held: list[set[str]], weights: dict[str, float], least: int) -
         left = [h for h in left if term not in h]
     stems = tuple(t[:-1] for t in terms if t[-1] == "*")
     frequent = min((everywhere[t] for t in terms), default=0) / 2
-    return terms + sorted(t for t, n in everywhere.items() if n >= frequent and weights[t] == 1 and t[-1] != "*" and t not in terms and not t.startswith(stems))
+    return terms + sorted(t for t, n in everywhere.items() if n >= frequent and (weights[t] == 1 or t.startswith(stems)) and t[-1] != "*" and t not in terms)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = LABELLED_ROWS) -> ToxicityModel:

@@ -86,6 +86,17 @@ def test_toxicity_on_held_out_rows(corpus, odd, spark):
     assert got[1000].terms == ["blockhead"] and got[900].score < 0.5
 
 
+def test_misspelled_inflections_are_found(corpus, spark):
+    # Made-up terms of abuse; "blorpid" and its inflections share a stem.
+    rng, terms = random.Random(14), ["blorpid", "blorpidity", "blorpidly", "grumwit"]
+    rows = [(i, words(rng, 40) + (f" {terms[i // 5 % 4]} " if i % 5 == 0 else " ") + words(rng, 20), "s", "en") for i in range(400)]
+    model = toxicity.learn_toxicity(corpus(rows), spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    assert any(t.endswith("*") for t in model.terms)
+    probes = [(1, words(rng, 9) + " bhorpid", "s", "en"), (2, words(rng, 9) + " bhorpidty", "s", "en"), (3, words(rng, 9) + " blorpidly", "s", "en")]
+    got = {r.doc_id: r.terms for r in toxicity.score_toxicity(corpus(probes), model).select("row.doc_id", "terms").collect()}
+    assert got[1] == ["blorpid"] and got[2] == ["blorpidity"] and got[3][0].endswith("*")
+
+
 def test_quotation_weighs_less_than_address():
     lexicon = Lexicon(["nitwit"])
     score = lambda t: toxicity.toxicity_features(t, lexicon, {"nitwit": 1.0})[0]
