@@ -30,6 +30,14 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def text_groups(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[list[str]]:
+    """The texts of a batch in groups of about ``most_bytes``, so that long texts are not all unpacked at once."""
+    lengths = batch.column(column).nbytes // max(len(batch), 1)
+    step = max(1, most_bytes // max(lengths, 1))
+    for start in range(0, len(batch), step):
+        yield texts(batch.slice(start, step), column)
+
+
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
     """The whole row as one struct ``row`` beside the named columns an operator works on.
 

@@ -6,17 +6,22 @@ document or page (leaks: per document and benchmark text).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm import bpe, leaks, licenses, lines, main_text, near_copies, rules, sharding, site_quality, toxicity
+from fleetmart.llm import bpe, leaks, licenses, lines, main_text, near_copies, packing, rules, sharding, site_quality, toxicity, vector_codes, whitening
+from fleetmart.llm.common import stored
 from fleetmart.session import table_path
 
 #: The rank file, within the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The tokenizer that packed sequences are made with, in the same folder, and the id that ends a document.
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
 #: Shards that the corpus is dealt over.
 SHARDS = 16
 
@@ -96,3 +101,33 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules and the cascade's verdict, per document."""
     found = rules.apply_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of the tokenised documents in sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer, END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector on up to 16 uncorrelated components of variance one, one row per component."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code and error, the error of all vectors with its label, and a checksum of the codebooks."""
+    coded = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = stored(coded.rows.select("row.vec_id", "row.label", digits.alias("code"), "error"), "vector-codes")
+    by_label = stored(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    numbers = ",".join(str(v) for book in coded.codebooks for entry in book for v in entry)
+    checksum = hashlib.sha256(numbers.encode()).hexdigest()
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
