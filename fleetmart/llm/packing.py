@@ -25,8 +25,14 @@ from fleetmart.llm.common import map_batches, text_groups
 
 CAPACITY = 4096
 
-#: Distinct words whose ids a worker remembers, and the longest such word in bytes.
-CACHED_WORDS, CACHED_BYTES = 200_000, 64
+#: A worker forgets its words once they are this many bytes (about half a million words).
+REMEMBERED = 5_000_000
+
+#: Unknown words that are encoded together.
+JOINED_WORDS = 100
+
+#: Punctuation that ends words.
+TAIL = b".,;:!?#*&$%)"
 
 PIECES = "id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
@@ -48,28 +54,59 @@ def cutting_plan(capacity: int = CAPACITY) -> list[int]:
     return first
 
 
+def split_tail(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the punctuation behind it, where the tokenizer surely separates them; ASCII words in lower case."""
+    if word.isascii():
+        word = word.lower()
+    core = word.rstrip(TAIL)
+    last = core.decode()[-1:]
+    return (core, word[len(core):]) if last.isalnum() and last < "\u0530" else (word, b"")
+
+
 class WordTokenizer:
-    """A tokenizer that never joins text across white space, with the ids of frequent words remembered."""
+    """A tokenizer that lower-cases, separates letters from punctuation and never joins text across white space.
+
+    Ids of frequent words are remembered. Unknown words are encoded together and
+    cut where a token ends a word.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # spellings of special tokens are ordinary text
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab(False).items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 4-byte little-endian integers."""
-        if len(self.known) > CACHED_WORDS:
+        if self.size > REMEMBERED:
             self.known.clear()
+            self.size = 0
         words = [t.encode().split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+        new = set().union(*words).difference(self.known)
+        cut = [(w, *split_tail(w)) for w in new]
+        learnt = {part for _, *both in cut for part in both}.difference(self.known)
+        self._learn(list(learnt))
+        self.known.update([(w, self.known[core] + self.known[tail]) for w, core, tail in cut])
         found = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        for w in new:
-            if len(w) > CACHED_BYTES:
-                del self.known[w]
+        self.size += sum(map(len, new))
         return found
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        letters = [w for w in words if w.decode().isalpha()]
+        groups = [letters[i:i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([b" ".join(g).decode() for g in groups])):
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            if len(ends) == len(group):
+                coded = ids.tobytes()
+                self.known.update((w, coded[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        rest = [w for w in words if w not in self.known]
+        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._ids([w.decode() for w in rest])))
+
 
 class Packer:
     """Fills sequences with the pieces of one worker's documents; ``rows`` are the pieces placed so far."""
@@ -126,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, key: str =
 
     Null and empty texts consist of ``end_id`` alone. Rows with equal or missing
     keys are packed each for itself. Other columns are left out. The tokenizer
-    file must describe one that treats white space as a separator only.
+    must be of the kind that ``WordTokenizer`` describes.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rstrip("/").rsplit("/", 1)[-1]
