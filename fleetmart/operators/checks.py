@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ENTITY_TYPES, EVENT_TYPES
@@ -199,3 +199,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def route_rows(df: DataFrame, table: str = "fct_event", decl: Declarations = WAREHOUSE_CHECKS) -> DataFrame:
+    """Judge every row of a table by the checks declared for it, in one pass.
+
+    Returns the distinct rows with ``copies`` (how often each occurs) and
+    ``failed_checks``, names such as ``not_null(updated_at)``. Rows that pass all
+    others but share the value of a unique column are ordered by their columns; the
+    first stays, and the rest fail ``unique``. So the rows without a failed check
+    satisfy every declaration.
+    """
+    null = [F.when(F.col(c).isNull(), f"not_null({c})") for c in decl.not_null.get(table, [])]
+    odd = [F.when(~F.col(c).isin(values), f"accepted_values({c})") for c, values in decl.accepted.get(table, {}).items()]
+    failed = F.filter(F.array(*null, *odd), lambda name: name.isNotNull()) if null or odd else F.array().cast("array<string>")
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("failed_checks", failed)
+    for c in decl.unique.get(table, []):
+        passes = F.size("failed_checks") == 0
+        place = F.row_number().over(Window.partitionBy(c, passes).orderBy(*[F.desc_nulls_last(x) for x in df.columns]))
+        rows = rows.withColumn("_place", place)
+        repeats = passes & F.col(c).isNotNull() & (F.col("_place") > 1)
+        rows = rows.withColumn("failed_checks", F.when(repeats, F.array(F.lit(f"unique({c})"))).otherwise(F.col("failed_checks"))).drop("_place")
+    return rows

@@ -11,7 +11,7 @@ meets only the periods of its own day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import NULL_PAIR_KEY
@@ -187,3 +187,59 @@ def overlapping_periods(periods: DataFrame) -> DataFrame:
         overlap_start.alias("overlap_start"),
         overlap_end.alias("overlap_end"),
     )
+
+
+def operating_period_history(fact: DataFrame) -> DataFrame:
+    """Every version of each period's organization and bounds, with the time it was valid.
+
+    Of a period's rows at one time only the one that ``operating_periods`` would
+    choose counts. A version starts where organization or bounds differ from the
+    row before; going back to earlier values starts one too. Rows without a
+    change are dropped within each month first, so a period that repeats its
+    values in very many events leaves few rows to order as a whole.
+    """
+    state = F.struct(F.col("operating_period_finish").alias("finish"), F.col("operating_period_start").alias("start"), "organization_id")
+    bounded = F.col("operating_period_start").isNotNull() & F.col("operating_period_finish").isNotNull()
+    rows = fact.where(F.col("entity_id").isNotNull() & bounded).groupBy("entity_id", "updated_at").agg(F.max(state).alias("state"))
+
+    def changes(df: DataFrame, *parts: str) -> DataFrame:
+        before = F.lag("state").over(Window.partitionBy("entity_id", *parts).orderBy(F.asc_nulls_first("updated_at")))
+        return df.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+
+    versions = changes(changes(rows.withColumn("month", F.trunc("updated_at", "month")), "month"))
+    in_order = Window.partitionBy("entity_id").orderBy(F.asc_nulls_first("updated_at"))
+    return versions.select(
+        F.col("entity_id").alias("period_id"),
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.col("state.organization_id").alias("organization_id"),
+        F.col("state.start").alias("period_start"),
+        F.col("state.finish").alias("period_finish"),
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+    )
+
+
+def period_service_gaps(pairs: DataFrame, periods: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
+    """Stretches of a period, longer than ``gap_seconds``, in which no vehicle reported a position.
+
+    ``pairs`` are the positions of ``positions_in_period``. They are first reduced
+    to the first and last time in each slot as long as the gap: two times in one
+    slot are never farther apart, so every longer silence lies between slots. A
+    period then has one row per slot, however many positions it holds.
+    """
+    width = max(1, round(gap_seconds * 1_000_000))
+    at = F.unix_micros("updated_at")
+    slots = pairs.groupBy("period_id", (at - F.pmod(at, F.lit(width))).alias("slot")).agg(F.min(at).alias("t0"), F.max(at).alias("t1"))
+    whole = periods.where(F.col("organization_id").isNotNull() & (F.col("period_start") <= F.col("period_finish")))
+    ends = F.explode(F.array(F.unix_micros("period_start"), F.unix_micros("period_finish")))
+    bounds = whole.select("period_id", ends.alias("t0")).withColumn("t1", F.col("t0"))
+    in_order = Window.partitionBy("period_id").orderBy("t0", "t1")
+    silences = slots.select("period_id", "t0", "t1").unionByName(bounds).withColumn("since", F.lag("t1").over(in_order))
+    silences = silences.where(F.col("t0") - F.col("since") > round(gap_seconds * 1_000_000))
+    return silences.join(whole.select("period_id", "organization_id"), "period_id").select(
+        "period_id",
+        "organization_id",
+        F.timestamp_micros("since").alias("gap_start"),
+        F.timestamp_micros("t0").alias("gap_end"),
+        ((F.col("t0") - F.col("since")) / F.lit(60_000_000.0)).alias("minutes"),
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity, distance, stops, tracks
+from ..operators.dimensions import CALENDAR_END, CALENDAR_START
 from ..operators.staging import staged_positions
 from ..session import run_folder
 from .model import Warehouse
@@ -100,3 +103,10 @@ def vehicle_registration_spells(spark: SparkSession, data_dir: str) -> DataFrame
 def vehicle_stops(spark: SparkSession, data_dir: str, radius_m: float = 50.0, min_seconds: float = 300.0) -> DataFrame:
     """Where vehicles stood still: runs within ``radius_m`` of their first position lasting ``min_seconds``."""
     return stops.vehicle_stops(_positions(spark, data_dir), radius_m, min_seconds)
+
+
+def fleet_utilization(spark: SparkSession, data_dir: str, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Vehicle-hours with positions against registered vehicles, per organization and calendar day."""
+    first, stop = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    registered = activity.registered_per_day(Warehouse.from_events(spark, data_dir).staged, first, stop)
+    return activity.fleet_utilization(hourly_active_vehicles(spark, data_dir), registered, first, stop)

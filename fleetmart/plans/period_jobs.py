@@ -7,11 +7,14 @@ Every job takes ``(spark, data_dir)`` and reads ``fleet_events`` from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import distance, periods
+from ..operators import distance, intervals, periods, stops, tracks
+from ..operators.staging import staged_positions
 from ..session import cut_lineage, run_folder, use_utc
 from ..sources.tables import read_parquet, write_parquet
-from .model import Warehouse, raw_from_events
+from .model import Warehouse, raw_from_events, read_input
+from .period_answer import PeriodAnswer
 from .warehouse import refresh_warehouse
 
 
@@ -90,3 +93,37 @@ def positions_outside_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization and day: positions that fall outside every operating period."""
     wh = Warehouse.from_events(spark, data_dir)
     return periods.positions_outside_periods(wh.positions, wh.periods, days=wh.period_days)
+
+
+def update_period_answer(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Bring the stored average distance per period up to date with the files of ``event_lines``.
+
+    The first run on a ``dest`` computes the answer from ``fleet_events`` before.
+    Returns the whole current answer.
+    """
+    answer = PeriodAnswer(spark, dest or run_folder(spark, "period-answer"))
+    if answer.is_empty():
+        landed = read_input(spark, data_dir, "fleet_events").select(F.col("source_key").alias("key")).distinct()
+        answer.add_rows(raw_from_events(spark, data_dir), landed)
+    answer.add_lines(read_input(spark, data_dir, "event_lines"))
+    return answer.read()
+
+
+def operating_period_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each period's bounds with the time it was valid."""
+    return periods.operating_period_history(Warehouse.from_events(spark, data_dir).fact)
+
+
+def period_service_gaps(spark: SparkSession, data_dir: str, gap_seconds: float = 600.0) -> DataFrame:
+    """Stretches of each period in which no vehicle of its organization reported a position."""
+    wh = Warehouse.from_events(spark, data_dir)
+    return periods.period_service_gaps(wh.period_positions, wh.periods, gap_seconds)
+
+
+def period_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each vehicle stood and drove inside each period."""
+    wh = Warehouse.from_events(spark, data_dir)
+    seen = wh.period_positions.select("period_id", "vehicle_id").distinct()
+    visits = cut_lineage(seen.join(wh.periods.select("period_id", "period_start", "period_finish"), "period_id"))
+    positions = staged_positions(wh.staged)
+    return intervals.period_idle_time(visits, cut_lineage(stops.vehicle_stops(positions)), cut_lineage(tracks.vehicle_trips(positions)))

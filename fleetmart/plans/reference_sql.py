@@ -173,6 +173,28 @@ SELECT dayofweek(CAST(p.period_start AS DATE)) IN (0, 6) AS is_weekend,
 FROM averages a JOIN periods p ON a.period_id = p.period_id
 GROUP BY 1"""
 
+OPERATING_PERIOD_HISTORY_SQL = _with(*BASE) + """, own AS (
+  SELECT * FROM fct WHERE operating_period_start IS NOT NULL AND operating_period_finish IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_id, updated_at
+    ORDER BY operating_period_finish DESC, operating_period_start DESC, organization_id DESC) = 1
+), changed AS (
+  SELECT *, (organization_id, operating_period_start, operating_period_finish) AS state FROM own
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY entity_id ORDER BY updated_at NULLS FIRST)
+)
+SELECT entity_id AS period_id, row_number() OVER w AS version, organization_id,
+  operating_period_start AS period_start, operating_period_finish AS period_finish,
+  updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY entity_id ORDER BY updated_at NULLS FIRST)"""
+
+PERIOD_SERVICE_GAPS_SQL = _with(*BASE, PERIODS_CTE, POSITIONS_CTE, PAIRS_CTE) + """, points AS (
+  SELECT period_id, updated_at AS t FROM pairs
+  UNION SELECT period_id, unnest([period_start, period_finish]) FROM periods WHERE period_start <= period_finish
+), silences AS (
+  SELECT period_id, lag(t) OVER (PARTITION BY period_id ORDER BY t) AS gap_start, t AS gap_end FROM points
+)
+SELECT s.period_id, p.organization_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS minutes
+FROM silences s JOIN periods p ON s.period_id = p.period_id WHERE gap_end - gap_start > INTERVAL 10 MINUTE"""
+
 INVALID_PERIODS_SQL = _with(RAW_CTE, STAGED_CTE) + """SELECT * FROM (
   SELECT entity_id AS period_id, updated_at, event_type,
          CASE WHEN operating_period_start IS NULL THEN 'no_start'
@@ -366,6 +388,31 @@ SELECT s.vehicle_id, s.registered_at, s.deregistered_at,
      AND (s.deregistered_at IS NULL OR p.updated_at <= s.deregistered_at)) AS positions
 FROM spells s"""
 
+FLEET_UTILIZATION_SQL = _with(RAW_CTE, STAGED_CTE, STAGED_POSITIONS_CTE, REGISTRATION_CTE) + """, o AS (
+  SELECT *, lag(is_reg) OVER (PARTITION BY vehicle_id ORDER BY updated_at, is_reg DESC) AS prev_reg FROM reg
+), spells AS (
+  SELECT vehicle_id, is_reg, updated_at AS registered_at,
+         lead(updated_at) OVER (PARTITION BY vehicle_id ORDER BY updated_at, is_reg DESC) AS deregistered_at
+  FROM o WHERE is_reg <> coalesce(prev_reg, false)
+), owned AS (
+  SELECT s.*, (SELECT min(r.organization_id) FROM staged r WHERE r.entity_type = 'vehicle' AND r.event_type = 'register'
+    AND r.entity_id = s.vehicle_id AND r.updated_at = s.registered_at) AS organization_id
+  FROM spells s WHERE is_reg
+), days AS (
+  SELECT CAST(range AS DATE) AS "day" FROM range(DATE '2019-01-01', DATE '2023-12-31', INTERVAL 1 DAY)
+), registered AS (
+  SELECT organization_id, "day", count(DISTINCT vehicle_id) AS vehicles FROM owned JOIN days
+    ON CAST(registered_at AS DATE) <= "day" AND (deregistered_at IS NULL OR CAST(deregistered_at AS DATE) >= "day")
+  WHERE organization_id IS NOT NULL GROUP BY 1, 2
+), active AS (
+  SELECT organization_id, CAST(updated_at AS DATE) AS "day", count(DISTINCT (vehicle_id, date_trunc('hour', updated_at))) AS hours
+  FROM spos WHERE organization_id IS NOT NULL AND CAST(updated_at AS DATE) IN (SELECT "day" FROM days) GROUP BY 1, 2
+)
+SELECT organization_id, "day", coalesce(hours, 0) AS vehicle_hours, coalesce(vehicles, 0) AS registered_vehicles,
+       hours_per AS hours_per_vehicle
+FROM (SELECT *, CASE WHEN vehicles > 0 THEN coalesce(hours, 0) / vehicles END AS hours_per
+      FROM active FULL JOIN registered USING (organization_id, "day"))"""
+
 CALENDAR_CTE = """cal AS (
   SELECT strftime(d, '%Y%m%d') AS date_id, strftime(d, '%Y-%m-%d') AS date_day, CAST(year(d) AS BIGINT) AS "year",
          strftime(d, '%Y-%m') AS year_month, lpad(CAST(month(d) AS VARCHAR), 2, '0') AS "month",
@@ -648,6 +695,14 @@ incremental AS (
 
 INCREMENTAL_FACT_LOAD_SQL = _with(INCREMENTAL_CTE) + "SELECT * FROM incremental"
 
+RESTORE_DROPPED_FACTS_SQL = _with(*BASE, INCREMENTAL_CTE) + "SELECT * FROM fct EXCEPT ALL SELECT * FROM incremental"
+
+CHECKED_FACT_SQL = _with(*BASE) + """SELECT * FROM fct
+WHERE event_id IS NOT NULL AND entity_id IS NOT NULL AND updated_at IS NOT NULL AND location_id IS NOT NULL
+  AND event_type IN ('create', 'register', 'deregister', 'update')
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY organization_id DESC, location_id DESC,
+  operating_period_start DESC NULLS LAST, operating_period_finish DESC NULLS LAST, event_type DESC) = 1"""
+
 LOAD_GAP_REPORT_SQL = _with(*BASE, INCREMENTAL_CTE) + """, s AS (
   SELECT CAST(updated_at AS DATE) AS "day", count(*) AS staged_rows FROM staged GROUP BY 1
 ), f AS (
@@ -659,3 +714,10 @@ SELECT s."day", s.staged_rows, coalesce(f.fact_rows, 0) AS fact_rows,
        coalesce(i.incremental_rows, 0) AS incremental_rows,
        coalesce(f.fact_rows, 0) - coalesce(i.incremental_rows, 0) AS dropped_rows
 FROM s LEFT JOIN f ON s."day" IS NOT DISTINCT FROM f."day" LEFT JOIN i ON s."day" IS NOT DISTINCT FROM i."day\""""
+
+
+UPDATE_PERIOD_ANSWER_SQL = (
+    _with(RAW_CTE.replace("raw AS (", "landed AS (", 1), VALIDATED_LINES_CTE, f"raw AS (SELECT * FROM landed UNION ALL SELECT {_RAW_SELECT} FROM good_lines)", *PERIOD_BASE[1:])
+    + """SELECT period_id, organization_id, count(*) AS vehicles, avg(km) AS avg_km
+FROM distances GROUP BY period_id, organization_id"""
+)
