@@ -21,13 +21,15 @@ SEPARATOR = "-"
 def coordinate_text(col: Column) -> Column:
     """A coordinate as a plain decimal with nine fraction digits, in every SQL mode.
 
-    Written from whole billionths, as small decimals may print with an exponent.
+    Only decimals below a millionth may print with an exponent; these are written
+    from whole billionths.
     """
     value = col.cast("decimal(38,9)")
     digits = (F.abs(value) * F.lit(10**9).cast("decimal(10,0)")).cast("decimal(38,0)").cast("string")
     digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(10)), F.lit("0"))
     sign = F.when(value < 0, "-").otherwise("")
-    return F.concat(sign, F.regexp_replace(digits, r"(\d{9})$", ".$1"))
+    small = F.concat(sign, F.regexp_replace(digits, r"(\d{9})$", ".$1"))
+    return F.when(F.abs(value) >= F.lit(0.000001).cast("decimal(9,9)"), value.cast("string")).otherwise(small)
 
 
 def key_text(col: Column, kind: str = "string") -> Column:

@@ -54,9 +54,14 @@ def fact_rows(
     dim_entity: DataFrame,
     keep_coordinates: bool = False,
     multi_types: DataFrame | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Fact rows of ``staged``; with ``keep_coordinates`` also lat and lng.
 
+    With ``ordered`` they are sorted by ``updated_at``. Keys are computed behind
+    the sort: they neither travel through its shuffle nor depend on how many
+    tasks the scan has.
+
     ``dim_entity`` is the entity dimension of all staged rows;
     ``multi_types`` may pass its multi-type ids when already materialized.
     """
@@ -66,6 +71,8 @@ def fact_rows(
     rows = rows.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_types"), F.lit(1))))
     )
+    if ordered:
+        rows = rows.orderBy("updated_at")
     lat, lng = F.col("entity_location_lat"), F.col("entity_location_lng")
     cols = [
         event_key(F.col("entity_id"), F.col("updated_at")).alias("event_id"),
@@ -82,9 +89,9 @@ def fact_rows(
     return rows.select(*cols)
 
 
-def fct_event(staged: DataFrame, dim_entity: DataFrame, multi_types: DataFrame | None = None) -> DataFrame:
-    """The eight-column event fact (unordered; writers sort by ``updated_at``)."""
-    return fact_rows(staged, dim_entity, multi_types=multi_types).select(*FACT_COLUMNS)
+def fct_event(staged: DataFrame, dim_entity: DataFrame, multi_types: DataFrame | None = None, ordered: bool = False) -> DataFrame:
+    """The eight-column event fact, sorted by ``updated_at`` when asked."""
+    return fact_rows(staged, dim_entity, multi_types=multi_types, ordered=ordered).select(*FACT_COLUMNS)
 
 
 def fct_event_by_joins(

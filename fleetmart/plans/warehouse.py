@@ -54,7 +54,7 @@ def refresh_warehouse(
     out["dim_date"] = materialize(
         dimensions.dim_date(spark, calendar_start, calendar_end), "dim_date", path=tables.path("dim_date")
     )
-    rows = fact.fct_event(staged, out["dim_entity"])
-    incremental_append(rows, tables.path("fct_event"), "updated_at", full_refresh=full_refresh)
+    rows = fact.fct_event(staged, out["dim_entity"], ordered=True)
+    incremental_append(rows, tables.path("fct_event"), "updated_at", full_refresh=full_refresh, order_by=None)
     out["fct_event"] = read_parquet(spark, tables.path("fct_event"))
     return out
