@@ -85,7 +85,7 @@ def read_recent_json(spark: SparkSession, root: str, since: dt.datetime) -> Data
     Older files are skipped by the folder's listing, before any bytes are read.
     """
     use_utc(spark)
-    recent = srcfiles.list_files(spark, root, glob="*").where(F.col("modified_at") >= F.lit(since))
+    recent = srcfiles.list_files(spark, root, suffix="").where(F.col("modified_at") >= F.lit(since))
     return parse_lines_strict(split_files(srcfiles.read_files(recent, root)))
 
 

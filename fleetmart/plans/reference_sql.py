@@ -618,12 +618,12 @@ texts AS (
 ),
 checked AS (
   SELECT *, CASE
-      WHEN regexp_matches(t, '^\\s*$') THEN NULL
+      WHEN regexp_matches(line, '^\\s*$') THEN NULL
       WHEN tv IS NULL THEN 'not_json'
       WHEN json_type(tv) <> 'OBJECT' THEN 'not_object'
       WHEN NOT ({_TYPE_CHECKS}) THEN 'wrong_type'
     END AS reason,
-    regexp_matches(t, '^\\s*$') AS blank
+    regexp_matches(line, '^\\s*$') AS blank
   FROM texts
 ),
 validated AS (

@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ..session import local_path, ship_package
+from ..session import cut_lineage, local_path, ship_package
 
 JSON_SUFFIX = ".json"
 
@@ -42,27 +43,33 @@ def list_source_files(listing: DataFrame, suffix: str = JSON_SUFFIX) -> DataFram
     return json_files(listing, suffix).select("key", "modified_at", "size")
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """List a folder tree as a manifest, keys relative to ``root``.
+def list_files(spark: SparkSession, root: str, suffix: str = JSON_SUFFIX) -> DataFrame:
+    """List the files of a folder tree whose names end in ``suffix``, keys relative to ``root``.
 
-    Uses Spark's file index (parallel listing for large trees) and reads no
-    file contents. Spark skips hidden names (starting with ``_`` or ``.``)
-    and empty files.
+    Every file counts, also empty ones and names that start with ``_`` or ``.``,
+    which Spark's own readers skip. The executors list one level of folders at a
+    time, so the number of steps is the depth of the tree.
     """
-    base = root.split("://", 1)[-1].rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "modificationTime", "length")
-    )
-    key = F.regexp_extract("path", r"^.*?\Q" + base + r"\E/(.*)$", 1)
-    return files.select(
-        key.alias("key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size"),
-    )
+    ship_package(spark)
+
+    def look(batches):
+        import pyarrow.fs as pafs
+
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            for folder in pdf["key"]:
+                found = fs.get_file_info(pafs.FileSelector(_join(base, folder)))
+                names = [f"{folder}/{f.base_name}".lstrip("/") for f in found]
+                times = pd.to_datetime([f.mtime_ns for f in found]).floor("us")
+                yield pd.DataFrame({"key": names, "modified_at": times, "size": [f.size or 0 for f in found], "is_file": [f.type == pafs.FileType.File for f in found]})
+
+    folders, levels = spark.createDataFrame([("",)], "key string"), []
+    while True:
+        level = cut_lineage(folders.repartition("key").mapInPandas(look, "key string, modified_at timestamp, size long, is_file boolean"))
+        levels.append(level.where(F.col("is_file") & F.col("key").endswith(suffix)).drop("is_file"))
+        folders = level.where(~F.col("is_file")).select("key")
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
 
 
 def filter_modified_window(

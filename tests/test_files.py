@@ -104,6 +104,16 @@ def test_list_files_keys_relative_to_root(spark, scratch):
     assert got["d/lo.json"] == dt.datetime(2024, 1, 1, 11, 0, 0)
 
 
+def test_every_name_is_listed_and_read(spark, scratch):
+    names = ["_a.json", "d/.b.json", "_d/c d%20.json", "d/e/empty.json", "x.csv"]
+    for name in names:
+        _write(scratch, name, "" if "empty" in name else LINE, NOW)
+    listed = {r.key: r.size for r in files.list_files(spark, scratch).collect()}
+    assert listed == {n: 0 if "empty" in n else len(LINE) for n in names[:4]}
+    assert ingest_jobs.read_recent_json(spark, scratch, NOW).count() == 4
+    assert files.list_files(spark, os.path.join(scratch, "d", "e"), suffix=".txt").count() == 0
+
+
 def test_recent_read_has_no_suffix_test(spark, scratch):
     _bucket(scratch)
     since = dt.datetime(2024, 1, 1, 11, 0, 0, tzinfo=UTC)

@@ -17,6 +17,8 @@ CASES = [
     ('{"event":"update","on":"vehicle","data":{"id":"v","location":null}}', "ok", None),
     ('{"event":"update","data":null}', "ok", None),
     ('{"event":"update","on":"vehicle","note":"Fahrt \\u00fcber Br\\u00fccke"}', "ok", None),
+    ('{"event":"update","meta":{"seq":1,"seq":2},"note":"a","note":"b"}', "ok", None),
+    ("\ufeff", "bad", "not_json"),
     ("", "blank", None),
     ("   \t", "blank", None),
     ('{"event":"update","on":"vehicl', "bad", "not_json"),
