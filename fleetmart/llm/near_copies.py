@@ -4,16 +4,15 @@
    class, of which the smallest id goes on.
 2. A fast similarity sketch (``sketch``) of each class is cut into bands; classes
    that agree on a whole band share a bucket.
-3. In each bucket one member is the centre, and every other is compared with it
-   on the full sets. That takes as many comparisons as members, never all pairs.
-4. Links give components. A bucket whose members are in one component is done.
-   In the others the centre leaves, and so do members of its component that are
-   too near to it to reach anyone else: the Jaccard distance obeys the triangle
-   inequality. The rest meet again around new centres, until no bucket is open.
-
-So each pair that shares a bucket ends up in one component, compared, or proven
-too far apart. With 80 bands of 8 rows, a pair at similarity 0.8 misses all
-buckets once in a million.
+3. Each bucket's smallest member is its centre, and every other is compared with
+   it on the full sets. That takes at most as many comparisons as members and
+   joins nearly all groups.
+4. A link may still be missing between members of one bucket that are in
+   different groups. Their sets are searched by their rarest shingles
+   (``possible_links``), which finds every link that is left, and nearly nothing else.
+
+With 32 bands of 5 rows, a pair at similarity 0.8 shares no bucket three times
+in a million.
 """
 
 from __future__ import annotations
@@ -26,18 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.common import map_batches, stored, texts
+from fleetmart.llm.common import map_batches, stored, text_groups, texts
 from fleetmart.llm.components import stars
 from fleetmart.llm.sketch import bands, sketch
 
 #: Words per shingle and least similarity in percent, where the caller names none.
 WORDS, PERCENT = 5, 80
 
-BANDS, ROWS = 80, 8
-
-#: Each repeat has this many times as many centres per bucket, so the number of repeats grows with the logarithm of what stays open.
-MORE_CENTRES = 16
-
+BANDS, ROWS = 32, 5
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit hashes.
@@ -70,89 +65,93 @@ def _sketch_texts(words: int):
     return run
 
 
-def _compare(words: int):
-    """Sizes of the common and the joint set of each pair; equal neighbours in the centre column are cut once."""
+def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, held = None, None
         for batch in batches:
-            common, joint = [], []
-            for text, other, c in zip(texts(batch), texts(batch, "centre_text"), batch.column("centre").to_pylist()):
-                if c != centre:
-                    centre, held = c, shingles(other, words)
-                own = shingles(text, words)
-                same = len(own) + len(held) - len(np.union1d(own, held))
-                common.append(same)
-                joint.append(len(own) + len(held) - same)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("centre"), pa.array(common, pa.int64()), pa.array(joint, pa.int64())], ["node", "centre", "common", "joint"])
+            ids, done = batch.column("node"), 0
+            for group in text_groups(batch):
+                sets = [shingles(t, words).view(np.int64) for t in group]
+                yield pa.RecordBatch.from_arrays([ids.slice(done, len(group)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+                done += len(group)
     return run
 
 
-def _linked(percent: int) -> Column:
-    return F.lit(100) * F.col("common") >= F.lit(percent) * F.col("joint")
+def _linked(common: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with so many common elements are linked."""
+    return F.lit(100) * common >= F.lit(percent) * (a + b - common)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are alike enough."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    size_a, size_b = F.size("of_a"), F.size("of_b")
+    possible = _linked(F.least(size_a, size_b), size_a, size_b, percent)
+    common = F.when(possible, F.size(F.array_intersect("of_a", "of_b"))).otherwise(0)
+    return pairs.join(left, "a").join(right, "b").where(_linked(common, size_a, size_b, percent)).select("a", "b")
+
 
+def _size_class(n: Column) -> Column:
+    """Sizes within about 5% of each other share a class."""
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.05))).cast("int")
 
-def _meet(buckets: DataFrame, centres: int) -> DataFrame:
-    """Every member beside its bucket's centres (the smallest member of each of ``centres`` parts)."""
-    part = F.pmod(F.xxhash64("node", "bucket"), F.lit(centres))
-    chosen = buckets.groupBy("bucket", part.alias("part")).agg(F.min("node").alias("centre"))
-    return buckets.join(chosen.select("bucket", "centre"), "bucket")
+
+def possible_links(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes with different labels that may be linked; no linked pair is missing.
+
+    Shingles are ordered by how many sets hold them, the rarest first. Two linked
+    sets share so much that their first common shingle stands early in both: the
+    shingles from there on must suffice for the whole overlap. So a set is entered
+    under its early shingles only, together with its size class, and is looked up
+    under those sizes for which the place is still early enough. A copy with many
+    changes begins with shingles of its own and meets nobody. Keys under which only
+    one label occurs are dropped before anything is paired.
+    """
+    share = percent / 100
+    nodes = sets.join(labels, "node").withColumn("n", F.size("shingles"))
+    each = nodes.select("node", F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    shared = each.join(held, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    # shingles that no other set holds come first and are only counted
+    early = nodes.select("node", "n", "label").join(shared, "node").withColumn("own", F.col("n") - F.size("shared"))
+    most = F.floor(F.col("n") * F.lit(1 - share) + 1e-6).cast("int") + 1
+    early = early.where(F.col("own") < most).select("node", "n", "label", "own", F.posexplode(F.slice("shared", F.lit(1), most - F.col("own"))).alias("i", "entry"))
+    early = stored(early.select("node", "n", "label", F.col("entry.shingle").alias("shingle"), (F.col("n") - F.col("own") - F.col("i")).alias("left")), "early-shingles")
+
+    # of two sets the larger one looks the smaller one up
+    largest_fit = F.least(F.col("n").cast("double"), F.col("left") * F.lit((1 + share) / share) - F.col("n") + 1e-6)
+    classes = F.sequence(_size_class(F.col("n") * share), _size_class(largest_fit))
+    asking = early.where(largest_fit >= F.greatest(F.col("n") * share - 1e-6, F.lit(1.0))).withColumn("class", F.explode(classes))
+    entered = early.where(F.col("left") * F.lit((1 + share) / share) + 1e-6 >= 2 * F.col("n")).withColumn("class", _size_class(F.col("n")))
+    key = ["shingle", "class"]
+    mixed = asking.select(*key, "label").unionByName(entered.select(*key, "label")).groupBy(*key).agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    mixed = stored(mixed.where("least < most").select(*key), "mixed-keys")
+    x, y = (df.join(mixed, key, "left_semi").alias(name) for df, name in ((asking, "x"), (entered, "y")))
+    fits = _linked(F.least("x.left", "y.left"), F.col("x.n"), F.col("y.n"), percent)
+    in_order = F.struct("x.n", "x.node") > F.struct("y.n", "y.node")
+    met = x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in key] + [F.col("x.label") != F.col("y.label"), in_order, fits])
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def link_classes(classes: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): every class a that is linked to another, with the smallest class b it reaches.
 
-    ``classes`` has ``node``, ``n`` and ``bands``; ``bodies`` the ``id`` and
-    ``text`` of all documents.
+    ``classes`` has ``node`` and ``bands``; ``bodies`` the ``id`` and ``text`` of
+    all documents.
     """
-    slack = 1 - percent / 100
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    buckets = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
-    sizes = classes.select("node", "n")
-    links, seen, centres = None, None, 1
-    while not buckets.isEmpty():
-        met = stored(_meet(buckets, centres), "centres")
-        pairs = met.where("node != centre").select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
-        if seen is not None:
-            pairs = pairs.join(seen.select("node", "centre"), ["node", "centre"], "left_anti")
-        pairs = pairs.join(sizes, "node").join(sizes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n")), "centre")
-        near = (F.lit(100) * F.least("n", "centre_n") >= F.lit(percent) * F.greatest("n", "centre_n"))
-        pairs = stored(pairs, "pairs")
-        beside = pairs.where(near).select("node", "centre").join(bodies.select(F.col("id").alias("node"), "text"), "node")
-        beside = beside.join(bodies.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        compared = map_batches(beside, _compare(words), "node long, centre long, common long, joint long").withColumn("exact", F.lit(True))
-        # sets of too different sizes are at least as far apart as their sizes tell, and maybe farther
-        unlike = pairs.where(~near).select("node", "centre", F.least("n", "centre_n").alias("common"), F.greatest("n", "centre_n").alias("joint"), F.lit(False).alias("exact"))
-        compared = stored(compared.unionByName(unlike), "compared")
-        seen = compared if seen is None else seen.unionByName(compared)
-        new = compared.where(_linked(percent)).select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        links = stars(new if links is None else links.unionByName(new))
-        buckets = stored(_open_buckets(met, seen, links, slack), "buckets")
-        centres *= MORE_CENTRES
-    return links if links is not None else classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-
-
-def _open_buckets(met: DataFrame, seen: DataFrame, links: DataFrame, slack: float) -> DataFrame:
-    """What is left of each bucket: members that may still have an unknown link into another component."""
-    label = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    first = met.groupBy("bucket").agg(F.min("centre").alias("first"))
-    centres = met.where("node = centre").select("bucket", "node")
-    rest = met.select("bucket", "node").distinct().join(centres, ["bucket", "node"], "left_anti").join(first, "bucket")
-    rest = rest.join(label, "node", "left").join(label.select(F.col("node").alias("first"), F.col("label").alias("first_label")), "first", "left")
-    rest = rest.withColumn("label", F.coalesce("label", "node")).withColumn("first_label", F.coalesce("first_label", "first"))
-    known = seen.select("node", F.col("centre").alias("first"), (1 - F.col("common") / F.col("joint")).alias("distance"), "exact")
-    rest = rest.join(known, ["node", "first"], "left").withColumn("distance", F.coalesce("distance", F.lit(1.0)))
-    farthest = F.when(F.col("exact"), F.col("distance")).otherwise(1.0)
-    nearest = F.min(F.when(F.col("label") != F.col("first_label"), F.col("distance"))).alias("nearest")
-    rest = _several(rest, nearest)
-    may_reach = (F.col("label") != F.col("first_label")) | (farthest + slack + 1e-9 >= F.col("nearest"))
-    return _several(rest.where(may_reach).select("node", "bucket", "label")).select("node", "bucket")
-
-
-def _several(rest: DataFrame, *more: Column) -> DataFrame:
-    """The members of buckets that still hold two components or more."""
-    open_ones = rest.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most"), *more)
-    return rest.join(open_ones.where("least < most").drop("least", "most"), "bucket")
+    centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    met = stored(buckets.join(centres.drop("last"), "bucket"), "buckets")
+    texts_met = bodies.select(F.col("id").alias("node"), "text").join(met.select("node").distinct(), "node", "left_semi")
+    sets = stored(map_batches(texts_met, _shingle_sets(words), "node long, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
+    pairs = met.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    links = stored(_confirmed(pairs, sets, percent), "links")
+
+    groups = stars(links).select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labelled = met.select("node", "bucket").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    labels = stored(labelled.join(mixed, "bucket", "left_semi").select("node", "label").distinct(), "unsettled")
+    return stars(links.unionByName(_confirmed(possible_links(sets, labels, percent), sets, percent)))
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -172,7 +171,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = stored(map_batches(bodies, _sketch_texts(words), "id long, n long, digest binary, bands array<bigint>"), "sketches")
     known = sets.where("id IS NOT NULL AND digest IS NOT NULL")
     heads = stored(known.groupBy("digest").agg(F.min("id").alias("node")), "classes")
-    classes = known.join(heads.select("digest", F.col("node").alias("id")), ["digest", "id"], "left_semi").withColumnRenamed("id", "node")
+    classes = known.join(heads.select("digest", F.col("node").alias("id")), ["digest", "id"], "left_semi").select(F.col("id").alias("node"), "bands")
     links = link_classes(classes, bodies.where("id IS NOT NULL"), words, percent)
     groups = heads.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select("digest", F.coalesce("b", "node").alias("group"))
     found = sets.select("id", "n", "digest").join(groups, "digest", "left")
