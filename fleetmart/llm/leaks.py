@@ -8,6 +8,8 @@ and one benchmark text that lie in step, or nearly so, as words were put in or
 left out, are one passage. In a passage the same benchmark value stands for the
 same document value, as it does in a question whose parameters were exchanged;
 windows that contradict this count only when they are word for word the same.
+So do windows with few ordinary words: any list of numbers fits the template of
+another.
 The passage must cover half of the benchmark text.
 """
 
@@ -28,6 +30,9 @@ from fleetmart.llm.common import map_batches, packed, stored, texts
 #: Template words per window; shorter benchmark texts are not looked for.
 WINDOW = 8
 
+#: Ordinary words that a window needs to match by its template alone.
+LITERALS = 4
+
 #: Least share of a benchmark text's words that a passage covers.
 COVERED = 0.5
 
@@ -196,7 +201,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     bodies = docs.select(docs[f"`{key}`"].cast("long").alias("id"), docs[f"`{text}`"].alias("text")).where("id IS NOT NULL")
     hints = map_batches(bodies, _hints(bits), HINTS).drop("words")
     windows = windows.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
-    met = hints.join(windows, "hash").withColumn("step", F.col("place") - F.col("item_place"))
+    exchanged = F.size(F.filter("item_slots", lambda value: value != 0))
+    telling = (F.col("slots") == F.col("item_slots")) | (exchanged <= WINDOW - LITERALS)
+    met = hints.join(windows, "hash").where(telling).withColumn("step", F.col("place") - F.col("item_place"))
     # A long document is dealt out in stretches; those that meet share the hints either may need.
     stretch = F.explode(F.array_distinct(F.array(*[F.expr(f"floor((step {sign} words) / ({STRETCH} * words))") for sign in "-+"])))
     near = met.select("id", "item", "words", "step", "item_place", "slots", "item_slots", stretch.alias("stretch"))

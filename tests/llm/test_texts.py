@@ -224,3 +224,11 @@ def test_minimum_cut_is_the_cheapest_labelling():
         cost = lambda on: sum(max(0, -p) if x else max(0, p) for x, p in zip(on, prices)) + sum(c for a, b, c in ties if on[a] != on[b])
         best = min(cost([n >> k & 1 for k in range(7)]) for n in range(128))
         assert abs(cost(main_text.minimum_cut(prices, ties)) - best) < 1e-9
+
+
+def test_lists_of_numbers_are_no_leaks_unless_they_are_equal(corpus, spark):
+    question = "Sort these numbers in rising order: 5 3 8 1 9 2 7 4 6 11 15 12 19 14"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    table = "Rainfall in mm by month: " + " ".join(str(40 + 3 * i) for i in range(60))
+    rows = [(1, table, "s", "en"), (2, f"A quiz. {question} Good luck.", "s", "en"), (3, question.replace("5 3 8", "6 3 8"), "s", "en")]
+    assert {r.doc_id for r in leaks.find_leaks(corpus(rows), benchmark).collect()} == {2, 3}
