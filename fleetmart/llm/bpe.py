@@ -143,6 +143,11 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free what was remembered: an idle worker keeps the vocabulary only."""
+        self.clear()
+        self.pairs.clear()
+
     def encode(self, text: str) -> bytes:
         """The text's token ids as the bytes of 32-bit integers."""
         return b"".join(map(self.__getitem__, split(text)))
@@ -178,6 +183,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", out: str =
             ends = pa.array(np.cumsum([0, *(len(c) // 4 for c in coded)]), pa.int32())
             ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(coded), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), ids], ["row", "ids"])
+        encoder.forget()
 
     rows = packed(docs, text=docs[f"`{text}`"])
     coded = map_batches(rows, run, row_and(rows, "ids array<int>"))
