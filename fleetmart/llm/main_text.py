@@ -54,8 +54,9 @@ NEXT, KIN = 0.6, 0.4
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z])[^>]*\Z|[^<]+|<", re.S)
 _BLOCK_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style)(?=[\s/>]).*?(?:</(?:script|style)|\Z)|<(/?)(" + "|".join(sorted(BLOCKS - VOID, key=len, reverse=True)) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_CONCEALED = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_MAY_CONCEAL = re.compile(r"hidden|none", re.I)
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 
 @dataclass
@@ -68,10 +69,26 @@ class Node:
     linked: int = 0
 
 
+def _attributes(written: str) -> Iterator[tuple[str, str]]:
+    """Name and value of each attribute of a tag."""
+    return ((name.lower(), value.strip("\"'")) for name, value in _ATTRIBUTE.findall(written))
+
+
+def _concealed(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    return bool(_MAY_CONCEAL.search(attributes)) and any(
+        name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and _NO_DISPLAY.search(value) is not None
+        for name, value in _attributes(attributes))
+
+
 def _evidence(tag: str, attributes: str) -> float:
+    """What an element says about the text in it. Names on the root and the body describe the page's layout, not its text."""
     found = TAG_EVIDENCE.get(tag, 0.0)
-    for name in _NAMES.findall(attributes) if attributes else ():
-        name = name.strip("\"'")
+    if not attributes or tag in ("html", "body"):
+        return found
+    for attribute, name in _attributes(attributes):
+        if attribute not in ("class", "id", "role"):
+            continue
         if BOILERPLATE_NAMES.search(name):
             found -= 8.0
         elif CONTENT_NAMES.search(name):
@@ -110,7 +127,7 @@ def read_nodes(page: str) -> list[Node]:
                 linked += len(m[0]) if links else 0
             continue
         tag, closing = tag.lower(), bool(m[1])
-        if not closing and tag not in VOID and (tag in HIDDEN or m[3] and _CONCEALED.search(m[3])) and not m[3].endswith("/"):
+        if not closing and tag not in VOID and (tag in HIDDEN or m[3] and _concealed(m[3])) and not m[3].endswith("/"):
             at = _after(page, tag, m.start(), at, ends)
             if tag in BLOCKS:
                 close_block()
@@ -197,33 +214,46 @@ def _price(node: Node) -> float:
 
 
 def minimum_cut(prices: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay with the source (content): shortest augmenting paths until the sink is cut off."""
-    source, sink = len(prices), len(prices) + 1
-    room: list[dict[int, float]] = [{} for _ in range(sink + 1)]
-    for k, price in enumerate(prices):
-        a, b = (source, k) if price > 0 else (k, sink)
-        room[a][b], room[b][a] = abs(price), 0.0
+    """Which nodes stay with the source (content) in the cheapest cut.
+
+    Each node priced as content sends its price along shortest paths to nodes
+    priced as boilerplate. When some of it is left and no such node can be
+    reached, the node is content, and so is all it reaches. Later searches need
+    not enter those nodes, so long pages take little more time per node.
+    """
+    room: list[dict[int, float]] = [{} for _ in prices]
+    takes = [max(0.0, -price) for price in prices]
+    content = [False] * len(prices)
     for a, b, price in ties:
         room[a][b] = room[a].get(b, 0.0) + price
         room[b][a] = room[b].get(a, 0.0) + price
-    while True:
-        came, todo = {source: source}, deque([source])
-        while todo and sink not in came:
-            a = todo.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
-                    todo.append(b)
-        if sink not in came:
-            return [k in came for k in range(len(prices))]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+    for start, left in enumerate(prices):
+        while left > 1e-9 and not content[start]:
+            came, todo, end = {start: start}, deque([start]), None
+            while todo and end is None:
+                a = todo.popleft()
+                for b, free in room[a].items():
+                    if free > 1e-9 and b not in came and not content[b]:
+                        came[b] = a
+                        todo.append(b)
+                        if takes[b] > 1e-9:
+                            end = b
+                            break
+            if end is None:
+                for a in came:
+                    content[a] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((came[b], b))
+                b = came[b]
+            flow = min(left, takes[end], *(room[a][b] for a, b in path))
+            left -= flow
+            takes[end] -= flow
+            for a, b in path:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
 
 
 def main_text(page: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -216,6 +217,29 @@ def test_main_text_outlives_missing_end_tags():
     assert main_text.main_text(f"<body><div hidden>{body}").endswith(long.strip())
 
 
+def test_main_text_reads_attributes_by_name():
+    long = "A long sentence about nothing much, told at length. " * 9
+    for page in (
+        f'<html class="no-js login"><body class="single has-sidebar"><article><p>{long}</article>', f'<body id="page" class="home search"><article><p>{long}</article>',
+        f'<body><article title="The hidden life of trees"><p>{long}</article>', f'<body><article class="x hidden md:block"><p>{long}</article>',
+        f'<body><article data-style="display:none" aria-hidden="false"><p>{long}</article>', f'<body><p style="color:red; display: none">gone</p><article><p>{long}</article>',
+        f'<body><div HIDDEN="">gone</div><article><p aria-hidden=true>gone</p><p>{long}</article>',
+    ):
+        assert main_text.main_text(page) == long.strip(), page
+
+
+def test_long_pages_take_linear_time():
+    rng = random.Random(15)
+    block = lambda: f"<div><p>{words(rng, rng.choice((3, 12, 40)))}{rng.choice('. ')}</p></div><ul class='menu'><li><a href='/x'>{words(rng, 3)}</a></li></ul>"
+    pages = ["<body><div class='post'>" + "".join(block() for _ in range(n)) + "</div>" for n in (1_000, 10_000)]
+    seconds = []
+    for page in pages:
+        began = time.process_time()
+        assert main_text.main_text(page)
+        seconds.append(time.process_time() - began)
+    assert len(pages[1]) > 1_500_000 and seconds[1] < 30 * seconds[0]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(11)
     for _ in range(60):
