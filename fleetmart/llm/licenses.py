@@ -3,8 +3,9 @@
 Two ways meet. Fixed phrases are found word for word. Reworded or shortened
 notices are found by their word sets: a block of text (so many words in a row,
 whatever the line breaks) matches a template when it holds a given share of the
-template's distinct words, and those that tell the license from others. The
-words are ordered by how many documents of the whole corpus hold them, rarest
+template's distinct words, and those that tell the license from others. A
+notice of a narrower license (non-commercial, say) gets that license's label and
+not the wider one's. The words are ordered by how many documents of the whole corpus hold them, rarest
 first. A block that reaches the share must hold one of a template's first few
 words (prefix filter), must have enough distinct words (length filter), and the
 place of the first common word must leave enough template words behind it
@@ -13,6 +14,7 @@ place of the first common word must leave enough template words behind it
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,20 +34,36 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label -> opening sentences of its usual notice, of which a block may leave out or change some words.
+_GNU = "this program is free software you can redistribute it and or modify it under the terms of the gnu {} public license"
+_COMMONS = "licensed under creative commons {}"
+
+#: Label -> opening sentences of its usual notice, of which a block may leave out or change some words. Names are written as by ``name_words``.
 TEMPLATES = {
+    "agpl": _GNU.format("affero-general"),
     "apache": "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by": "this work is licensed under a creative commons attribution international license",
-    "cc-by-nc": "licensed under cc by nc",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+    "cc-by": _COMMONS.format("by"),
+    "cc-by-nc": _COMMONS.format("by-nc"),
+    "cc-by-nc-nd": _COMMONS.format("by-nc-nd"),
+    "cc-by-nc-sa": _COMMONS.format("by-nc-sa"),
+    "cc-by-nd": _COMMONS.format("by-nd"),
+    "cc-by-sa": _COMMONS.format("by-sa"),
+    "gpl": _GNU.format("general"),
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl": _GNU.format("lesser-general"),
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 
 #: Label -> words that a block must hold whatever its share, as without them it may be another license's notice.
-TELLING = {"apache": "apache", "cc-by": "attribution", "cc-by-nc": "nc", "gpl": "general", "mpl": "mozilla"}
+TELLING = {
+    "agpl": "affero-general", "apache": "apache", "gpl": "general", "lgpl": "lesser-general", "mpl": "mozilla",
+    "cc-by": "commons by", "cc-by-nc": "by-nc", "cc-by-nc-nd": "by-nc-nd", "cc-by-nc-sa": "by-nc-sa", "cc-by-nd": "by-nd", "cc-by-sa": "by-sa",
+}
+
+#: A Creative Commons license's name in joined words, and what tells that a condition is part of it.
+_COMMONS_NAME = re.compile(rb" (?:cc by|creative commons attribution)(?= )((?: (?:nc|non ?commercial|nd|no ?deriv[a-z]*(?: works?)?|sa|share ?alike)(?= ))*)")
+_CONDITIONS = {b"nc": re.compile(rb" n(?:c|on)"), b"nd": re.compile(rb" n(?:d|o ?d)"), b"sa": re.compile(rb" s")}
 
 #: Least share of a template's distinct words in a block.
 CONTAINMENT = 0.8
@@ -57,6 +75,22 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97
 BLOCK = 2
 
 
+def joined_words(text: str) -> bytes:
+    """The text's words, joined and enclosed by spaces."""
+    return b" " + b" ".join(text.encode().translate(_WORDS).split()) + b" "
+
+
+def name_words(joined: bytes) -> bytes:
+    """Joined words with what tells a license from its wider kin as one word: "by-nc-sa", "lesser-general"."""
+    if b" gnu " in joined:
+        joined = joined.replace(b" gnu affero general ", b" gnu affero-general ")
+        for name in (b"lesser", b"library"):
+            joined = joined.replace(b" gnu %s general " % name, b" gnu lesser-general ")
+    if b" cc by " in joined or b" creative commons " in joined:
+        joined = _COMMONS_NAME.sub(lambda m: b" creative commons " + b"-".join([b"by", *(c for c, sign in _CONDITIONS.items() if sign.search(m[1]))]), joined)
+    return joined
+
+
 def _places(joined: bytes, phrase: bytes) -> list[int]:
     """Word numbers at which ``phrase`` starts in words joined (and enclosed) by spaces."""
     found, at = [], joined.find(b" " + phrase + b" ")
@@ -137,7 +171,7 @@ def word_frequencies(docs: DataFrame, templates: dict[str, str], text: str = "te
         held: Counter = Counter()
         for batch in batches:
             for t in texts(batch):
-                held.update(vocabulary.intersection(t.encode().translate(_WORDS).split()))
+                held.update(vocabulary.intersection(name_words(joined_words(t)).split()))
         yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["word", "docs"])
 
     bodies = docs.select(docs[f"`{text}`"].alias("text"))
@@ -162,13 +196,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
         for batch in batches:
             found = []
             for t in texts(batch):
-                words = t.encode().translate(_WORDS).split()
-                joined = b" " + b" ".join(words) + b" "
+                joined = joined_words(t)
                 places = {p: _places(joined, p) for p in wanted if p in joined}
                 base = {wanted[p] for p, at in places.items() if at}
-                matches = index.match(words)
+                matches = index.match(name_words(joined).split())
                 score = 1.0 if base else max(matches.values(), default=0.0)
-                found.append((len(words), sorted(k for at in places.values() for k in at), sorted(base), sorted(base | set(matches)), score))
+                found.append((len(joined.split()), sorted(k for at in places.values() for k in at), sorted(base), sorted(base | set(matches)), score))
             columns = list(zip(*found)) or [[]] * 5
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string()), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns, kinds)], ["row", "n_words", "places", "base_labels", "labels", "score"])
