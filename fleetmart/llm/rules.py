@@ -98,8 +98,9 @@ class Rule:
 
 
 def _shouting(t: TextFacts) -> bool:
-    upper = len(t.text) - sum(map(str.__eq__, t.text, t.text.lower())) if len(t.text) == len(t.text.lower()) else 0
-    return 2 * upper > t.letters
+    low = t.text.lower()
+    same = sum(map(str.__eq__, t.text, low if len(low) == len(t.text) else map(str.lower, t.text)))
+    return 2 * (len(t.text) - same) > t.letters
 
 
 #: The base rules: too few words, or too much of the text repeats itself.
@@ -134,7 +135,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", ro
                     seconds[k] += time.perf_counter() - began
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(seconds), pa.array(rejected)], ["rule", "seconds", "rejected"])
 
-    sample = docs.select(docs[f"`{text}`"].alias("text")).limit(rows)
+    sample = docs.select(docs[f"`{text}`"].alias("text")).sample(min(1.0, rows / max(1, docs.count())), seed=1)
     timed = map_batches(sample, measure, "rule int, seconds double, rejected long")
     rate = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in timed.groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()}
     return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-rate.get(k, 0.0), k))]
@@ -145,9 +146,9 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + STYLE_RU
 
     Columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` (of the whole text), ``base_failed`` (a base rule rejects
-    it), ``kept`` and ``failed_rule`` (the rule that rejected it first, null if
-    kept). A null text counts as empty and so fails for its few words. Equal
-    texts get equal verdicts; ``failed_rule`` alone may depend on the order.
+    it), ``kept`` and ``failed_rule`` (the first of ``rules`` as given that rejects
+    it, whatever order they ran in; null if kept). A null text counts as empty and
+    so fails for its few words. Equal texts get equal verdicts.
     """
     ordered = order_rules(docs, rules, text, sample_rows)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -156,7 +157,7 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + STYLE_RU
         for batch in batches:
             found = []
             for t in map(TextFacts, texts(batch)):
-                failed = next((rule.name for rule in ordered if rule.rejects(t)), None)
+                failed = next(rule.name for rule in rules if rule.rejects(t)) if any(rule.rejects(t) for rule in ordered) else None
                 found.append((*(getattr(t, c) for c in counts), any(rule.rejects(t) for rule in BASE_RULES), failed))
             columns = list(zip(*found)) or [[] for _ in range(len(counts) + 2)]
             yield pa.RecordBatch.from_arrays(
