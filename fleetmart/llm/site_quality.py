@@ -54,11 +54,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     """Fit the text classifier on at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds ``key`` and ``label`` (1 good, 0 bad); rows with a null in
-    either are left out.
+    either are left out. The chosen labels go to the texts, so no text is shuffled.
     """
     known = labels.select(labels[f"`{key}`"].alias("id"), labels[f"`{label}`"].cast("double").alias("label")).dropna()
     known = known.orderBy(F.xxhash64("id"), "id").limit(rows)
-    bodies = docs.select(docs[f"`{key}`"].alias("id"), docs[f"`{text}`"].alias("text")).join(known, "id").select("text", "label")
+    bodies = docs.select(docs[f"`{key}`"].alias("id"), docs[f"`{text}`"].alias("text")).join(F.broadcast(known), "id").select("text", "label")
     table = map_batches(bodies, _features, "features array<double>, label double").toPandas()
     return Logistic(np.array(table["features"].tolist()).reshape(-1, len(FEATURES)), table["label"].to_numpy())
 

@@ -138,11 +138,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """Learn terms and weights from at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds ``key`` and ``label`` (1 toxic, 0 clean); rows with a null
-    in either are left out.
+    in either are left out. The chosen labels go to the texts, so no text is shuffled.
     """
     known = labels.select(labels[f"`{key}`"].alias("id"), labels[f"`{label}`"].cast("int").alias("label")).dropna()
     known = known.orderBy(F.xxhash64("id"), "id").limit(rows)
-    bodies = docs.select(docs[f"`{key}`"].alias("id"), docs[f"`{text}`"].alias("text")).join(known, "id").select("text", "label")
+    bodies = docs.select(docs[f"`{key}`"].alias("id"), docs[f"`{text}`"].alias("text")).join(F.broadcast(known), "id").select("text", "label")
     bodies = stored(bodies, "labelled-texts")
     counts = map_batches(bodies, _count_terms, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = stored(counts, "term-counts")

@@ -49,11 +49,12 @@ def test_weights_draw_their_share(corpus):
 
 def test_rule_verdicts_do_not_depend_on_their_order(corpus, odd):
     good = words(random.Random(6), 60)
-    rows = [(1, good, "s", "en"), (2, "too short", "s", "en"), (3, "again and again the same eight words here " * 9, "s", "en"), (4, good.replace(" ", "%%% "), "s", "en"), (5, good.upper(), "s", "en")] + odd
+    rows = [(1, good, "s", "en"), (2, "too short", "s", "en"), (3, "again and again the same eight words here " * 9, "s", "en"), (4, good.replace(" ", "%%% "), "s", "en"), (5, good.upper(), "s", "en"), (6, "\u0130 " + good.upper(), "s", "en")] + odd
     every = rules.BASE_RULES + rules.STYLE_RULES
     for order in (every, every[::-1]):
         got = {r.doc_id: r for r in rules.apply_rules(corpus(rows), order).select("row.doc_id", "*").drop("row").collect()}
-        assert [got[i].kept for i in (1, 2, 3, 4, 5)] == [True, False, False, False, False]
+        assert [got[i].kept for i in range(1, 7)] == [True] + [False] * 5
+        assert [got[i].failed_rule for i in (1, 2, 5, 6)] == [None, "few_words", "shouting", "shouting"]
         assert got[3].n_repeat_words == 72 and got[3].base_failed and got[900].n_words == 0
     assert rules.apply_rules(corpus([])).count() == 0
 
@@ -182,6 +183,32 @@ def test_license_names_tell_notices_apart(corpus):
     assert got == {1: ["cc-by"], 2: ["cc-by", "cc-by-nc"], 3: []}
 
 
+def test_narrower_licenses_get_their_own_label(corpus):
+    gnu = "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    commons = 'This work is licensed under a <a href="x">Creative Commons Attribution{} 4.0 International License</a>.'
+    cases = [
+        (gnu.format("program", "Affero "), "agpl"), (gnu.format("library", "Lesser "), "lgpl"), (gnu.format("library", "Library "), "lgpl"), (gnu.format("program", ""), "gpl"),
+        (commons.format(""), "cc-by"), (commons.format("-NonCommercial"), "cc-by-nc"), (commons.format("-ShareAlike"), "cc-by-sa"), (commons.format("-NoDerivatives"), "cc-by-nd"),
+        (commons.format("-NonCommercial-ShareAlike"), "cc-by-nc-sa"), (commons.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd"), (commons.format("-Noncommercial-No Derivative Works"), "cc-by-nc-nd"),
+        (commons.format("-Share Alike"), "cc-by-sa"), ("Photos are licensed under CC BY-NC-SA 3.0.", "cc-by,cc-by-nc-sa"),
+        (commons.format("-NonCommercial") + " " + commons.format(""), "cc-by,cc-by-nc"), (gnu.format("program", "") + " " + gnu.format("library", "Lesser "), "gpl,lgpl"),
+        ("We met the creative team of the commons and gave attribution under oath.", ""),
+    ]
+    got = licenses.scan_licenses(corpus([(k, text, "s", "en") for k, (text, _) in enumerate(cases)])).select("row.doc_id", "labels").collect()
+    assert {r.doc_id: ",".join(r.labels) for r in got} == {k: labels for k, (_, labels) in enumerate(cases)}
+
+
+def test_best_block_equals_trying_every_block():
+    rng, words_of = random.Random(16), [c.encode() for c in "abcdefgh"]
+    index = licenses.TemplateIndex({"x": "a b c d e"}, {}, 0.8, {"x": "b"})
+    for _ in range(2000):
+        text = [rng.choice(words_of) for _ in range(rng.randrange(40))]
+        blocks = [text[i:j] for j in range(len(text) + 1) for i in range(max(0, j - 10), j)]
+        shares = [len(set(block) & set(words_of[:5])) / 5 for block in blocks if b"b" in block]
+        best = max(shares, default=0)
+        assert index.match(text) == ({"x": best} if best >= 0.8 else {})
+
+
 def test_license_notices_are_found_whatever_the_line_breaks(corpus):
     around = words(random.Random(13), 50)
     rows = [(k, f"{around}\n" + licenses.TEMPLATES[label].replace(" ", gap) + f"\n{around}", label, "en") for k, (label, gap) in enumerate((label, gap) for label in ("bsd", "isc", "mpl", "mit") for gap in (" ", "\n", "\n\n"))]
