@@ -18,9 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flatten import envelope_to_raw, flatten_payload, rename_raw_columns
+from ..operators.flatten import envelope_to_raw, rename_raw_columns
 from ..session import run_folder, use_utc
 from ..sources import files as srcfiles
+from ..sources.inferred import read_with_own_schemas
 from ..sources.jsonlines import bad_lines, good_rows, parse_lines_strict, split_files, validate_lines
 from ..sources.tables import append_table, read_parquet, write_parquet
 from .model import read_input
@@ -89,19 +90,17 @@ def read_recent_json(spark: SparkSession, root: str, since: dt.datetime) -> Data
     return parse_lines_strict(split_files(srcfiles.read_files(recent, root)))
 
 
-def infer_and_union_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read JSON-lines files with inferred schemas, unioned by column name.
+def infer_and_union_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read every file under ``root`` with a schema inferred from its own lines, unioned by column name.
 
-    Spark's JSON reader infers each record's fields and merges them by name
-    across all files (missing columns NULL, conflicting types widened), in
-    one distributed pass; the payload is then flattened and renamed to raw
-    names. Columns beyond the raw ones are kept. A line that is not a JSON
-    object stays as a row whose text is in ``_corrupt_record``.
+    Payload fields get their raw names; columns beyond the raw ones are kept.
+    Columns that a file lacks are NULL, and those whose types differ between
+    files without a common number type are text. A line that is no JSON object
+    stays as a row with its text in ``_corrupt_record``.
     """
-    if not paths:
-        return spark.createDataFrame([], "event string")
-    df = spark.read.option("mode", "PERMISSIVE").json(paths)
-    return rename_raw_columns(flatten_payload(df))
+    use_utc(spark)
+    files = srcfiles.list_files(spark, root, suffix="")
+    return rename_raw_columns(read_with_own_schemas(split_files(srcfiles.read_files(files, root))))
 
 
 def load_files(spark: SparkSession, selected: DataFrame, source_root: str, lake_root: str,
