@@ -32,7 +32,7 @@ def raw_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 class Warehouse:
     """Staging, dimensions, fact, positions and periods of one raw table."""
 
-    def __init__(self, spark: SparkSession, raw: DataFrame):
+    def __init__(self, spark: SparkSession, raw: DataFrame | None):
         use_utc(spark)
         self.spark = spark
         self.raw = raw
@@ -42,6 +42,13 @@ class Warehouse:
         use_utc(spark)
         return cls(spark, raw_from_events(spark, data_dir))
 
+    @classmethod
+    def from_staged(cls, spark: SparkSession, staged: DataFrame) -> "Warehouse":
+        """A warehouse over events that are staged already, such as repaired ones."""
+        warehouse = cls(spark, None)
+        warehouse.staged = staged
+        return warehouse
+
     @cached_property
     def staged(self) -> DataFrame:
         return staging.stage_events(self.raw)

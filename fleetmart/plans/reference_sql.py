@@ -721,3 +721,29 @@ UPDATE_PERIOD_ANSWER_SQL = (
     + """SELECT period_id, organization_id, count(*) AS vehicles, avg(km) AS avg_km
 FROM distances GROUP BY period_id, organization_id"""
 )
+
+_SPELLED = "translate(trim({0}, ' ' || chr(9) || chr(10) || chr(13)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+REPAIRED_EVENTS_SQL = f"""WITH {RAW_CTE}, {STAGED_CTE},
+numbered AS (SELECT *, row_number() OVER () AS n FROM staged),
+spelled AS (
+  SELECT * REPLACE ({_SPELLED.format('event_type')} AS event_type, {_SPELLED.format('entity_type')} AS entity_type, {_SPELLED.format('organization_id')} AS organization_id)
+  FROM numbered
+),
+usual AS (
+  SELECT entity_id, entity_type FROM spelled WHERE entity_id IS NOT NULL AND entity_type IS NOT NULL
+  GROUP BY entity_id, entity_type QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY count(*) DESC, entity_type) = 1
+),
+repaired AS (
+  SELECT s.* REPLACE (
+    coalesce(u.entity_type, s.entity_type) AS entity_type,
+    CASE WHEN entity_location_updated_at IS NOT NULL AND (updated_at IS NULL OR abs(epoch_us(updated_at) - epoch_us(entity_location_updated_at)) > 86400000000)
+      THEN entity_location_updated_at ELSE updated_at END AS updated_at,
+    CASE WHEN entity_location_lng IS NOT NULL AND NOT (entity_location_lat = 0 AND entity_location_lng = 0) THEN entity_location_lat END AS entity_location_lat,
+    CASE WHEN entity_location_lat IS NOT NULL AND NOT (entity_location_lat = 0 AND entity_location_lng = 0) THEN entity_location_lng END AS entity_location_lng)
+  FROM spelled s LEFT JOIN usual u ON s.entity_id = u.entity_id
+)
+SELECT r.* EXCLUDE (n), list_filter([
+  {", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in ("entity_location_lat", "entity_location_lng", "entity_type", "event_type", "organization_id", "updated_at"))}
+], lambda c: c IS NOT NULL) AS repairs
+FROM repaired r JOIN numbered o USING (n)"""
