@@ -50,17 +50,30 @@ class Lake:
         return f"{self.root}/raw_data"
 
 
-def read_json_lines(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
-    """Strictly parse the lines of the listed files (default: all) into raw rows.
+def read_json_lines(spark: SparkSession, data_dir: str, keys: list[str] | None = None,
+                    strict: bool = False, dest: str | None = None) -> DataFrame:
+    """Parse the lines of the listed files (default: all) into raw rows.
 
-    Any bad non-blank line of a listed file fails the read; blank lines are
-    skipped; listed keys without lines contribute nothing.
+    Malformed lines go to the quarantine table under ``dest``; with ``strict``
+    any of them fails the read instead. Blank lines are skipped; listed keys
+    without lines contribute nothing.
     """
+    use_utc(spark)
     lines = read_input(spark, data_dir, "event_lines")
     if keys is not None:
         listed = spark.createDataFrame([(k,) for k in keys], "key string")
         lines = lines.join(F.broadcast(listed), "key", "left_semi")
-    return parse_lines_strict(lines)
+    return _parse(lines, strict, dest or run_folder(spark, "read-lines"))
+
+
+def _parse(lines: DataFrame, strict: bool, dest: str) -> DataFrame:
+    """Raw rows of all well-formed lines; the others fail a strict read, else they are quarantined under ``dest``."""
+    if strict:
+        return parse_lines_strict(lines)
+    write_parquet(validate_lines(lines), f"{dest}/validated", mode="overwrite")
+    validated = read_parquet(lines.sparkSession, f"{dest}/validated")
+    write_parquet(bad_lines(validated), f"{dest}/quarantine", mode="overwrite")
+    return good_rows(validated)
 
 
 def validate_event_lines(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -80,14 +93,17 @@ def validate_event_lines(spark: SparkSession, data_dir: str, dest: str | None =
     )
 
 
-def read_recent_json(spark: SparkSession, root: str, since: dt.datetime) -> DataFrame:
-    """Strictly parse every file under ``root`` modified at or after ``since``, any suffix.
+def read_recent_json(spark: SparkSession, root: str, since: dt.datetime,
+                     strict: bool = False, dest: str | None = None) -> DataFrame:
+    """Parse every file under ``root`` modified at or after ``since``, any suffix, into raw rows.
 
     Older files are skipped by the folder's listing, before any bytes are read.
+    Malformed lines go to the quarantine table under ``dest``; with ``strict``
+    any of them fails the read instead.
     """
     use_utc(spark)
     recent = srcfiles.list_files(spark, root, suffix="").where(F.col("modified_at") >= F.lit(since))
-    return parse_lines_strict(split_files(srcfiles.read_files(recent, root)))
+    return _parse(split_files(srcfiles.read_files(recent, root)), strict, dest or run_folder(spark, "read-recent"))
 
 
 def infer_and_union_files(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetmart.plans.ingest_jobs import read_json_lines
 from fleetmart.sources.jsonlines import bad_lines, good_rows, parse_lines_strict, read_lines, validate_lines
 
 GOOD = '{"event":"update","on":"vehicle","at":"2024-01-01T00:55:00Z","organization_id":"o","data":{"id":"v","location":{"lat":59.1,"lng":8.9,"at":"2024-01-01T00:55:00Z"}}}'
@@ -70,6 +71,16 @@ def test_strict_parse_fails_on_a_bad_line(spark):
         parse_lines_strict(_lines(spark)).collect()
 
 
+def test_listed_files_are_read_past_broken_lines(spark, scratch):
+    _lines(spark).write.parquet(os.path.join(scratch, "event_lines.parquet"))
+    assert read_json_lines(spark, scratch, dest=os.path.join(scratch, "out")).count() == sum(1 for c in CASES if c[1] == "ok")
+    bad = spark.read.parquet(os.path.join(scratch, "out", "quarantine")).collect()
+    assert {(r.key, r.line_no, r.line) for r in bad} == {("f.json", i + 1, c[0]) for i, c in enumerate(CASES) if c[1] == "bad"}
+    assert read_json_lines(spark, scratch, keys=[]).count() == 0
+    with pytest.raises(Exception, match="malformed JSON line"):
+        read_json_lines(spark, scratch, strict=True).collect()
+
+
 def test_strict_parse_skips_blank_lines(spark):
     good = [c for c in CASES if c[1] != "bad"]
     rows = [("f.json", i + 1, c[0]) for i, c in enumerate(good)]
