@@ -121,6 +121,15 @@ def test_recent_read_has_no_suffix_test(spark, scratch):
     assert len(rows) == 4
 
 
+def test_recent_read_quarantines_broken_lines(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _write(root, "a.json", LINE + "\n{broken\n", NOW)  # made up for the test
+    assert ingest_jobs.read_recent_json(spark, root, NOW, dest=out).count() == 1
+    assert [(r.key, r.line_no, r.line) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [("a.json", 2, "{broken")]
+    with pytest.raises(Exception, match="malformed JSON line"):
+        ingest_jobs.read_recent_json(spark, root, NOW, strict=True).collect()
+
+
 def test_expire_deletes_only_when_asked(spark, scratch):
     zone = os.path.join(scratch, "raw")
     _write(zone, "a.json", LINE, NOW)
