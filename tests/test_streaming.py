@@ -11,6 +11,7 @@ from fleet_data import event
 from fleetmart.operators.staging import stage_events, staged_positions
 from fleetmart.operators.flatten import envelope_to_raw
 from fleetmart.operators.tracks import latest_position
+from fleetmart.plans import stream_jobs
 from fleetmart.schemas import ENVELOPE
 from fleetmart.streaming import positions as sp
 from fleetmart.streaming.ingest import stream_ingest
@@ -113,3 +114,16 @@ def test_stream_and_first_hourly_load_agree(spark, scratch):
     hourly = ingest_jobs.ingest_batch(spark, files.list_files(spark, src), src, os.path.join(scratch, "lake"), now)
     assert _sorted(streamed, streamed.columns) == _sorted(hourly, streamed.columns)
     assert streamed.count() == 8
+
+
+def test_events_stored_as_a_folder_are_streamed(spark, scratch):
+    events = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "fleet_events.parquet"))
+    events.repartition(3).write.parquet(os.path.join(scratch, "fleet_events.parquet"))
+    cols = ["vehicle_id", "organization_id", "updated_at", "lat", "lng"]
+    got = stream_jobs.stream_latest_position(spark, scratch)
+    assert _sorted(got, cols) == _sorted(latest_position(_batch_positions(spark, scratch)), cols)
+    positions = _batch_positions(spark, scratch)
+    sessions = stream_jobs.stream_vehicle_sessions(spark, scratch)
+    assert sessions.agg(F.sum("positions")).first()[0] == positions.count()
+    windows = stream_jobs.stream_positions_per_window(spark, scratch)
+    assert windows.agg(F.sum("positions")).first()[0] == positions.where("organization_id IS NOT NULL").count()
