@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import bisect
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from support import duck_for, sf_dir
+from fleetmart.operators import distance
+from fleetmart.operators.checks import route_rows
 from fleetmart.plans import fleet_jobs, period_jobs, raw_jobs, reference_sql, warehouse_jobs
 from fleetmart.plans.model import Warehouse
 
@@ -95,8 +98,6 @@ def test_time_filters_reach_the_scan(spark):
 
 
 def test_position_windows_never_span_a_whole_track(spark):
-    import re
-
     data = sf_dir("sf0.001")
     checked = 0
     for df in (fleet_jobs.vehicle_trips(spark, data), fleet_jobs.gps_jump_outliers(spark, data),
@@ -113,6 +114,12 @@ def test_position_windows_never_span_a_whole_track(spark):
     assert checked >= 4
 
 
+@pytest.mark.parametrize("name", ["vehicle_distance"])
+def test_tracks_are_ordered_before_periods_repeat_positions(spark, name):
+    plan = _plan(getattr(period_jobs, name)(spark, sf_dir("sf0.001")))
+    assert "windowspecdefinition(organization_id" in plan and "windowspecdefinition(period_id" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_landing_lag_quantiles_are_delays_near_their_rank(spark, folder):
     data = sf_dir(folder)

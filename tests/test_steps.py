@@ -141,3 +141,13 @@ def test_stops_match_brute_force(spark, chunk_seconds):
     got = sorted(tuple(r) for r in vehicle_stops(df, 50.0, 300.0, chunk_seconds).collect())
     assert got == _stops_brute(rows, 50.0, 300.0)
     assert len(got) > 3
+
+
+def test_a_long_track_is_spread_over_tasks(spark):
+    rows = spark.range(48 * 6).selectExpr("'v' AS vehicle_id", "timestamp_seconds(id * 600) AS updated_at", "0D AS lat", "id / 1000 AS lng")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        steps = with_previous(rows.repartition("vehicle_id"), ["vehicle_id"]).where("minute(updated_at) > 0")
+        assert steps.select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
