@@ -114,7 +114,7 @@ def test_position_windows_never_span_a_whole_track(spark):
     assert checked >= 4
 
 
-@pytest.mark.parametrize("name", ["vehicle_distance", "approx_period_distance_quantiles", "period_fleet_summary"])
+@pytest.mark.parametrize("name", ["vehicle_distance", "approx_period_distance_quantiles", "period_fleet_summary", "weekend_vs_weekday_distance"])
 def test_tracks_are_ordered_before_periods_repeat_positions(spark, name):
     plan = _plan(getattr(period_jobs, name)(spark, sf_dir("sf0.001")))
     assert "windowspecdefinition(organization_id" in plan and "windowspecdefinition(period_id" not in plan
