@@ -133,3 +133,14 @@ def test_landing_lag_quantiles_are_delays_near_their_rank(spark, folder):
             low, high = bisect.bisect_left(seconds, value) + 1, bisect.bisect_right(seconds, value)
             rank = math.ceil(q * n)
             assert low <= high and low - 0.01 * n <= rank <= high + 0.01 * n
+
+
+def test_a_period_needs_no_group_for_each_of_its_vehicles(spark):
+    steps = Warehouse.from_events(spark, sf_dir("sf0.01")).period_steps
+    each, all_together = distance.vehicle_distance(steps), distance.vehicle_distance(steps, together=True)
+    assert "keys=[period_id, organization_id, vehicle_id" not in re.sub(r"#\d+L?", "", _plan(all_together))
+    found = {r.period_id: r for r in distance.average_distance_per_period(all_together).collect()}
+    expected = distance.average_distance_per_period(each).collect()
+    assert len(found) == len(expected) > 0
+    for r in expected:
+        assert found[r.period_id].vehicles == r.vehicles and math.isclose(found[r.period_id].avg_km, r.avg_km, abs_tol=1e-9)
