@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ..operators import dimensions, fact
 from ..operators.incremental import incremental_append
 from ..operators.staging import stage_events
-from ..session import use_utc
+from ..session import cut_small, use_utc
 from ..sources.tables import materialize, read_parquet
 
 STAGING_VIEW = "stg_events"
@@ -54,7 +54,8 @@ def refresh_warehouse(
     out["dim_date"] = materialize(
         dimensions.dim_date(spark, calendar_start, calendar_end), "dim_date", path=tables.path("dim_date")
     )
-    rows = fact.fct_event(staged, out["dim_entity"], ordered=True)
+    multi_types = cut_small(fact.multi_type_entities(out["dim_entity"]))
+    rows = fact.fct_event(staged, out["dim_entity"], multi_types=multi_types, ordered=True)
     incremental_append(rows, tables.path("fct_event"), "updated_at", full_refresh=full_refresh, order_by=None)
     out["fct_event"] = read_parquet(spark, tables.path("fct_event"))
     return out
