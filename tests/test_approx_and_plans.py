@@ -144,3 +144,7 @@ def test_a_period_needs_no_group_for_each_of_its_vehicles(spark):
     assert len(found) == len(expected) > 0
     for r in expected:
         assert found[r.period_id].vehicles == r.vehicles and math.isclose(found[r.period_id].avg_km, r.avg_km, abs_tol=1e-9)
+
+
+def test_the_fact_is_not_shuffled_by_entity(spark):
+    assert "Exchange hashpartitioning(entity_id" not in _plan(Warehouse.from_events(spark, sf_dir("sf0.001")).fact)
