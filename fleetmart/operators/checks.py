@@ -208,12 +208,14 @@ def route_rows(df: DataFrame, table: str = "fct_event", decl: Declarations = WAR
     ``failed_checks``, names such as ``not_null(updated_at)``. Rows that pass all
     others but share the value of a unique column are ordered by their columns; the
     first stays, and the rest fail ``unique``. So the rows without a failed check
-    satisfy every declaration.
+    satisfy every declaration. Rows are spread by the first unique column, which
+    serves the search for equal rows as well.
     """
     null = [F.when(F.col(c).isNull(), f"not_null({c})") for c in decl.not_null.get(table, [])]
     odd = [F.when(~F.col(c).isin(values), f"accepted_values({c})") for c, values in decl.accepted.get(table, {}).items()]
     failed = F.filter(F.array(*null, *odd), lambda name: name.isNotNull()) if null or odd else F.array().cast("array<string>")
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("failed_checks", failed)
+    spread = df.repartition(*decl.unique.get(table, [])[:1] or df.columns)
+    rows = spread.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("failed_checks", failed)
     for c in decl.unique.get(table, []):
         passes = F.size("failed_checks") == 0
         place = F.row_number().over(Window.partitionBy(c, passes).orderBy(*[F.desc_nulls_last(x) for x in df.columns]))

@@ -148,3 +148,8 @@ def test_a_period_needs_no_group_for_each_of_its_vehicles(spark):
 
 def test_the_fact_is_not_shuffled_by_entity(spark):
     assert "Exchange hashpartitioning(entity_id" not in _plan(Warehouse.from_events(spark, sf_dir("sf0.001")).fact)
+
+
+def test_rows_are_judged_after_one_shuffle(spark):
+    rows = spark.createDataFrame([], warehouse_jobs.fct_event(spark, sf_dir("sf0.001")).schema)
+    assert _plan(route_rows(rows.union(rows))).count("Exchange hashpartitioning(event_id") == 1
