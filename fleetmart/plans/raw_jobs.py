@@ -17,8 +17,13 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw rows: each distinct event line counts once (NULLs equal, text exact)."""
-    return raw_from_events(spark, data_dir).distinct()
+    """Distinct raw rows: each distinct event line counts once (NULLs equal, text exact).
+
+    Few lines repeat, so rows are spread before they are compared; else each
+    task would first hold all rows of its input files.
+    """
+    raw = raw_from_events(spark, data_dir)
+    return raw.repartition(*raw.columns).distinct()
 
 
 def raw_parquet_roundtrip(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:

@@ -153,3 +153,8 @@ def test_the_fact_is_not_shuffled_by_entity(spark):
 def test_rows_are_judged_after_one_shuffle(spark):
     rows = spark.createDataFrame([], warehouse_jobs.fct_event(spark, sf_dir("sf0.001")).schema)
     assert _plan(route_rows(rows.union(rows))).count("Exchange hashpartitioning(event_id") == 1
+
+
+def test_distinct_rows_are_sought_behind_the_shuffle(spark):
+    plan = _plan(raw_jobs.dedupe_raw_events(spark, sf_dir("sf0.001")))
+    assert "HashAggregate" in plan.split("Exchange")[0] and "HashAggregate" not in plan.split("Exchange")[-1]
