@@ -110,3 +110,9 @@ def test_awkward_names_keep_their_keys(spark, scratch):
             fh.write('{"event":"a"}\n')
     got = read_lines(spark, [os.path.join(scratch, n) for n in names], root=scratch)
     assert sorted(r.key for r in got.collect()) == sorted(names)
+
+
+def test_most_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("k", 1, '{"event":"a"}')], "key string, line_no long, line string")
+    plan = validate_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 2  # as an array, and in an object if it holds a "]"
