@@ -157,7 +157,8 @@ def test_sorted_partitions_are_not_merged(spark):
     day = [("v", dt.datetime(2024, 1, 1, h), float(h), 0.0) for h in range(24)]
     df = spark.createDataFrame(day, "vehicle_id string, updated_at timestamp, lat double, lng double")
     steps = with_previous(df, ["vehicle_id"])
-    for out, shuffles in ((steps, 1),):
+    segments = assign_segments(steps, ["vehicle_id"], F.col("prev_at").isNull())
+    for out, shuffles in ((steps, 1), (segments, 2)):
         plan = out._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression" in plan
         assert all(line.endswith(", 8") for line in plan.splitlines() if "RepartitionByExpression" in line)
