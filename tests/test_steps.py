@@ -163,3 +163,12 @@ def test_sorted_partitions_are_not_merged(spark):
         assert "RepartitionByExpression" in plan
         assert all(line.endswith(", 8") for line in plan.splitlines() if "RepartitionByExpression" in line)
         assert plan.count("RepartitionByExpression") >= shuffles
+
+
+def test_renamed_input_is_read_once(spark, scratch):
+    day = [("v", dt.datetime(2024, 1, 1, h), float(h), 0.0) for h in range(24)]
+    spark.createDataFrame(day, "id string, updated_at timestamp, lat double, lng double").write.parquet(f"{scratch}/p")
+    steps = with_previous(spark.read.parquet(f"{scratch}/p").withColumnRenamed("id", "vehicle_id"), ["vehicle_id"])
+    assert len(steps.collect()) == 24
+    final = steps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
